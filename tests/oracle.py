@@ -1,0 +1,55 @@
+"""Compare a job's DataFrame with reference SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import os
+
+import duckdb
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def norm(v):
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
+    return v
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+
+
+def rows_of_sql(con, sql: str) -> list[tuple]:
+    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def diff(spark_rows: list[tuple], sql_rows: list[tuple], limit: int = 5) -> str:
+    from collections import Counter
+    a, b = Counter(spark_rows), Counter(sql_rows)
+    only_a, only_b = list((a - b).elements()), list((b - a).elements())
+    if not only_a and not only_b:
+        return ""
+    return (f"spark {len(spark_rows)} rows, sql {len(sql_rows)} rows; only in spark: {only_a[:limit]}; "
+            f"only in sql: {only_b[:limit]}")
