@@ -46,3 +46,24 @@ def recommend_by_rank(users: DataFrame, strategy: str = GENRE_RANK) -> DataFrame
     with_friend = rank_friends(users, candidates_of(users), strategy)
     with_friend = with_friend.withColumn("friend", F.when(is_target(), F.col("friend")))
     return apply_friends(users, with_friend)
+
+
+def _neighbor_inputs(users: DataFrame, blocked: bool):
+    from cratedigger.functions.genres import ranked_genres, taste_vector
+    block = F.get(ranked_genres(), 0)["gi"] if blocked else F.lit(0)
+    cands = candidates_of(users).select(F.col("user_id").alias("id"), taste_vector().alias("vec"),
+                                        block.alias("block"))
+    targets = users.where(is_target()).select(F.col("user_id").alias("tid"), taste_vector().alias("tvec"),
+                                               block.alias("block"))
+    return targets, cands
+
+
+def recommend_nearest_taste(users: DataFrame, blocked: bool = False, exact: bool = True) -> DataFrame:
+    """All user columns plus ``dist2``, with suggestions filled for targets by the nearest taste
+    vector (within the favorite-genre block when ``blocked``)."""
+    from cratedigger.operators.nearest import nearest_neighbors
+    targets, cands = _neighbor_inputs(users, blocked)
+    nn = nearest_neighbors(targets, cands, k=1, exact=exact)
+    found = nn.select(F.col("tid").alias("user_id"), F.col("nid").alias("friend"), "dist2")
+    with_friend = users.join(found, "user_id", "left")
+    return apply_friends(users, with_friend, extra=["dist2"])

@@ -76,3 +76,125 @@ p AS (SELECT t.user_id, c.user_id AS other, ({_dist2_sql('t', 'c')})::BIGINT AS
       JOIN g gc ON gc.user_id = c.user_id AND gc.g1 = gt.g1),
 f AS (SELECT user_id, arg_min(other, (d, other)) AS friend, min(d) AS dist2 FROM p GROUP BY user_id)""" + \
     _STRATEGY_OUT_SQL.format(extra=",\n       CASE WHEN t.user_id IS NOT NULL THEN f.dist2 END AS dist2")
+
+
+def recommend_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user with the nearest taste vector, found exactly, plus their most-owned release."""
+    from cratedigger.operators.recommend import recommend_nearest_taste
+    users = recommend_nearest_taste(read_table(spark, tables_dir, "users_scored"))
+    return users.select(*OUT, "dist2")
+
+
+def recommend_nearest_blocked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest taste vector among candidates sharing the target's favorite genre."""
+    from cratedigger.operators.recommend import recommend_nearest_taste
+    users = recommend_nearest_taste(read_table(spark, tables_dir, "users_scored"), blocked=True)
+    return users.select(*OUT, "dist2")
+
+
+def recommend_nearest_approx(spark: SparkSession, tables_dir: str, probes: int = 2) -> DataFrame:
+    """Approximate nearest-taste friends: each target searches only the ``probes`` cells nearest to
+    it. Recall against the exact search (share of targets whose friend is at the exact minimum
+    distance) is printed and written next to the result."""
+    from cratedigger.operators.recommend import recommend_nearest_taste
+    run = new_run_dir(spark, "recommend_nearest_approx")
+    users = read_table(spark, tables_dir, "users_scored")
+    approx = recommend_nearest_taste(users, exact=False).select(*OUT, "dist2")
+    path = write_snapshot(approx, f"{run}/users")["path"]
+    approx = spark.read.parquet(path)
+    exact = recommend_nearest_taste(users).select("user_id", F.col("dist2").alias("exact"))
+    cmp = approx.join(exact, "user_id").where(F.col("exact").isNotNull() | F.col("dist2").isNotNull())
+    recall = cmp.agg(F.count(F.lit(1)).alias("targets"),
+                     F.count_if(F.col("dist2").eqNullSafe(F.col("exact"))).alias("hits"))
+    recall = recall.withColumn("recall", F.try_divide(F.col("hits").cast("double"), F.col("targets")))
+    row = recall.first()
+    recall.write.mode("overwrite").parquet(f"{run}/recall")
+    print(f"nearest-taste recall: {row['hits']} of {row['targets']} targets at the exact distance "
+          f"({row['recall']})")
+    return approx
+
+
+def suggestion_summary(users: DataFrame, strategy: str) -> DataFrame:
+    return users.agg(F.lit(strategy).alias("strategy"),
+                     F.count("recommended_user").cast("long").alias("with_friend"),
+                     F.count_distinct("recommended_user").cast("long").alias("distinct_friends"),
+                     F.count_distinct("recommended_release").cast("long").alias("distinct_releases"))
+
+
+def strategy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage and diversity of the three strategies, recomputed for every scored user."""
+    from cratedigger.operators.recommend import recommend_nearest_taste
+    users = read_table(spark, tables_dir, "users_scored").withColumn(
+        "recommended_user", F.lit(None).cast("string")).withColumn("recommended_release", F.lit(None).cast("bigint"))
+    parts = [suggestion_summary(recommend_by_rank(users, GENRE_RANK), GENRE_RANK),
+             suggestion_summary(recommend_by_rank(users, NEXT_RANK), NEXT_RANK),
+             suggestion_summary(recommend_nearest_taste(users), "nearest")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def similar_users_top5(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each scored user's ``k`` nearest other scored users by taste vector."""
+    from cratedigger.functions.genres import taste_vector
+    from cratedigger.operators.nearest import nearest_neighbors
+    from cratedigger.operators.recommend import candidates_of
+    cands = candidates_of(read_table(spark, tables_dir, "users_scored")).select(
+        F.col("user_id").alias("id"), taste_vector().alias("vec"), F.lit(0).alias("block"))
+    targets = cands.select(F.col("id").alias("tid"), F.col("vec").alias("tvec"), "block")
+    nn = nearest_neighbors(targets, cands, k=k)
+    return nn.select(F.col("tid").alias("user_id"), "position", F.col("nid").alias("neighbor_id"), "dist2")
+
+
+def taste_clusters(spark: SparkSession, tables_dir: str, k: int | None = None, seed: int = 7) -> DataFrame:
+    """Cluster scored users by taste vector with k-means (MLlib, k-means|| seeding); ``k`` defaults
+    to about one cluster per 2,000 users. Returns ``user_id, cluster, dist2`` (squared distance to
+    the centroid); the model is saved with the run. Clusters are blocks for the nearest-friend
+    search: users of one cluster are each other's most likely nearest tastes."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+    from cratedigger.functions.genres import taste_vector
+    from cratedigger.operators.recommend import candidates_of
+    run = new_run_dir(spark, "taste_clusters")
+    users = candidates_of(read_table(spark, tables_dir, "users_scored")).select(
+        "user_id", taste_vector().alias("vec"))
+    data = users.withColumn("features", array_to_vector(F.col("vec").cast("array<double>"))).persist()
+    n = data.count()
+    clusters = k or max(2, min(1000, n // 2000 + 2))
+    model = KMeans(k=clusters, seed=seed, maxIter=20, featuresCol="features").fit(data)
+    model.write().overwrite().save(f"{run}/kmeans_model")
+    out = model.transform(data)
+    centers = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
+                                    "cluster INT, center ARRAY<DOUBLE>")
+    joined = out.withColumnRenamed("prediction", "cluster").join(F.broadcast(centers), "cluster")
+    dist2 = F.aggregate(F.zip_with(F.col("vec").cast("array<double>"), "center", lambda a, b: (a - b) * (a - b)),
+                        F.lit(0.0), lambda acc, v: acc + v)
+    result = joined.select("user_id", F.col("cluster").cast("int"), dist2.alias("dist2"))
+    path = write_snapshot(result, f"{run}/clusters")["path"]
+    data.unpersist()
+    return spark.read.parquet(path)
+
+
+def _comparison_sql() -> str:
+    reset = ("(SELECT * REPLACE (NULL::VARCHAR AS recommended_user, NULL::BIGINT AS recommended_release) "
+             "FROM users_scored)")
+    parts = []
+    for name, sql in (("genre_rank", RECOMMEND_GENRE_RANK_SQL), ("next_rank", RECOMMEND_NEXT_RANK_SQL),
+                      ("nearest", RECOMMEND_NEAREST_SQL)):
+        body = sql.replace("FROM users_scored", f"FROM {reset} users_scored")
+        parts.append(f"""SELECT '{name}' AS strategy, count(recommended_user)::BIGINT AS with_friend,
+       count(DISTINCT recommended_user)::BIGINT AS distinct_friends,
+       count(DISTINCT recommended_release)::BIGINT AS distinct_releases FROM ({body})""")
+    return "\nUNION ALL\n".join(parts)
+
+
+STRATEGY_COMPARISON_SQL = _comparison_sql()
+
+SIMILAR_USERS_TOP5_SQL = f"""
+WITH u AS (SELECT *, {_vector_sql('users_scored')} AS v FROM users_scored),
+c AS (SELECT * FROM u WHERE list_max(v) > 0),
+p AS (SELECT a.user_id, b.user_id AS neighbor_id, ({_dist2_sql('a', 'b')})::BIGINT AS dist2
+      FROM c a JOIN c b ON a.user_id <> b.user_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY dist2, neighbor_id) AS position FROM p)
+SELECT user_id, position::INT AS position, neighbor_id, dist2 FROM r WHERE position <= 5"""
