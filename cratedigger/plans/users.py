@@ -267,3 +267,42 @@ SELECT genre, position::INT AS position, release_id, title, owners::BIGINT AS ow
 
 USERS_ENRICHED_SQL = """
 SELECT u.*, r.title, r.artist FROM users_scored u LEFT JOIN releases r ON r.release_id = u.recommended_release"""
+
+
+def release_cooccurrence_top(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each owned release, the ``k`` releases most often owned together with it."""
+    from cratedigger.operators.cooccurrence import cooccurrence_top
+    return cooccurrence_top(_users(spark, tables_dir), k)
+
+
+def implicit_release_recs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Implicit ALS over ownership: ten unowned releases per user, evaluated on held-out ids.
+
+    Each user with at least 20 distinct ids holds out the id at the last list position; the model is
+    trained on everything else and saved with the run. The held-out hit rate of the model and of the
+    most-owned-ids baseline are printed and written next to the result.
+    """
+    from cratedigger.operators.implicit import als_recommend, hit_rate, holdout_split, popular_unowned
+    run = new_run_dir(spark, "implicit_release_recs")
+    train, held = holdout_split(_users(spark, tables_dir))
+    train = train.checkpoint()
+    recs = als_recommend(train, k, model_path=f"{run}/als_model")
+    path = write_snapshot(recs, f"{run}/recs")["path"]
+    recs = spark.read.parquet(path)
+    base = popular_unowned(train, k).select("user_id", F.explode("recs").alias("release_id"))
+    model_rate, base_rate = hit_rate(recs, held).first(), hit_rate(base, held).first()
+    report = spark.createDataFrame(
+        [("als", model_rate["users"], model_rate["hits"], model_rate["hit_rate"]),
+         ("most_owned", base_rate["users"], base_rate["hits"], base_rate["hit_rate"])],
+        "method STRING, users BIGINT, hits BIGINT, hit_rate DOUBLE")
+    report.write.mode("overwrite").parquet(f"{run}/holdout_report")
+    print(f"held-out hit rate: als {model_rate['hit_rate']}, most-owned baseline {base_rate['hit_rate']}")
+    return recs
+
+
+RELEASE_COOCCURRENCE_TOP_SQL = """
+WITH s AS (SELECT DISTINCT user_id, unnest(collection) AS id FROM users_scored),
+p AS (SELECT a.id AS release_id, b.id AS other_id, count(*) AS users FROM s a JOIN s b USING (user_id)
+      WHERE a.id <> b.id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY release_id ORDER BY users DESC, other_id) AS position FROM p)
+SELECT release_id, position::INT AS position, other_id, users::BIGINT AS users FROM r WHERE position <= 10"""
