@@ -99,12 +99,9 @@ def ranked_genres(prefix: str = "") -> Column:
 
 
 def has_positive_score(prefix: str = "") -> Column:
-    """True when any of the 15 scores is positive."""
-    cond = None
-    for c in SCORE_COLUMNS:
-        term = F.coalesce(F.col(prefix + c), F.lit(0)) > 0
-        cond = term if cond is None else (cond | term)
-    return cond
+    """True when any of the 15 scores is positive (one comparison, which keeps the optimizer's
+    inferred constraints small in long plans)."""
+    return F.greatest(*[F.coalesce(F.col(prefix + c), F.lit(0)) for c in SCORE_COLUMNS]) > 0
 
 
 def with_favorites(users: DataFrame) -> DataFrame:

@@ -1,0 +1,18 @@
+"""Each exact job equals its reference SQL, run by DuckDB over the same tables."""
+
+import pytest
+
+from cratedigger.jobs import JOBS, REFERENCE_SQL
+from tests.conftest import tables
+from tests.oracle import diff, duck, rows_of_spark, rows_of_sql
+
+SLOW = {"recommend_nearest", "recommend_nearest_blocked", "strategy_comparison", "similar_users_top5",
+        "feed_rate_per_minute", "stream_staged_scores"}
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_equals_reference_sql(spark, name):
+    folder = tables("sf0.001")
+    got = rows_of_spark(JOBS[name](spark, folder))
+    want = rows_of_sql(duck(folder), REFERENCE_SQL[name])
+    assert not diff(got, want), diff(got, want)
