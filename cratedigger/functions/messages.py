@@ -8,7 +8,7 @@ numeric ``"0"`` or a string inside ``"1"`` must be rejected, not coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Envelope columns of a feed table, and the declared schema streams read it with.
@@ -16,22 +16,36 @@ FEED_SCHEMA = "seq BIGINT, sent_at TIMESTAMP, msg_key STRING, value STRING"
 
 _ASCII = r"^[\x00-\x7F]+$"
 
+# The message fields as declared types; "0" is only read once its JSON type is known to be a string.
+VALUE_SCHEMA = "struct<`0`: string, `1`: array<bigint>>"
+
 
 def _field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$['{key}']", "variant")
 
 
-def decoded(value: Column) -> Column:
-    """``struct<user_id, collection, reason>``; ``reason`` is NULL for a valid message."""
-    v = F.try_parse_json(value)
-    t_all = F.schema_of_variant(v)
-    t0 = F.schema_of_variant(_field(v, "0"))
-    t1 = F.schema_of_variant(_field(v, "1"))
-    user_id = F.try_variant_get(v, "$['0']", "string")
-    ids = F.try_variant_get(v, "$['1']", "array<bigint>")
-    reason = (F.when(value.isNull(), F.lit("null_value"))
+def decode_messages(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``user_id, collection, reason, is_valid`` (``reason`` NULL for a valid message).
+
+    The JSON types are read from a VARIANT parse (``from_json`` would turn a number into a string);
+    the values come from ``from_json`` with a declared schema, which rejects a list holding anything
+    but integers and is faster than extracting the list from the variant. Each step is its own
+    projection, so the optimizer keeps one parse of each kind per message.
+    """
+    v = F.col("_v")
+    parsed = df.withColumns({"_v": F.try_parse_json(F.col(value)),
+                             "_j": F.from_json(F.col(value), VALUE_SCHEMA)})
+    typed = parsed.withColumns({
+        "_t": F.schema_of_variant(v),
+        "_t0": F.schema_of_variant(_field(v, "0")),
+        "_t1": F.schema_of_variant(_field(v, "1")),
+        "_u": F.col("_j.`0`"),
+        "_ids": F.col("_j.`1`"),
+    })
+    t0, t1, user_id, ids = F.col("_t0"), F.col("_t1"), F.col("_u"), F.col("_ids")
+    reason = (F.when(F.col(value).isNull(), F.lit("null_value"))
               .when(v.isNull(), F.lit("not_json"))
-              .when(~t_all.startswith("OBJECT"), F.lit("not_object"))
+              .when(~F.col("_t").startswith("OBJECT"), F.lit("not_object"))
               .when(t0.isNull(), F.lit("missing_user"))
               .when(t0 == "VOID", F.lit("null_user"))
               .when(t0 != "STRING", F.lit("user_not_string"))
@@ -39,11 +53,12 @@ def decoded(value: Column) -> Column:
               .when(~user_id.rlike(_ASCII), F.lit("user_not_ascii"))
               .when(t1.isNull(), F.lit("missing_list"))
               .when(t1 == "VOID", F.lit("null_list"))
-              .when(~t1.isin("ARRAY<BIGINT>", "ARRAY<VOID>"), F.lit("list_not_integers"))
+              .when(~t1.isin("ARRAY<BIGINT>", "ARRAY<VOID>") | ids.isNull(), F.lit("list_not_integers"))
               .when(F.exists(ids, lambda x: x.isNull()), F.lit("list_not_integers")))
-    ok = reason.isNull()
-    return F.struct(F.when(ok, user_id).alias("user_id"), F.when(ok, ids).alias("collection"),
-                    reason.alias("reason"))
+    checked = typed.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    return (checked.withColumns({"user_id": F.when(ok, user_id), "collection": F.when(ok, ids), "is_valid": ok})
+            .drop("_v", "_j", "_t", "_t0", "_t1", "_u", "_ids"))
 
 
 def encoded(user_id: Column, collection: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedigger.functions.messages import decoded
+from cratedigger.functions.messages import decode_messages
 from cratedigger.sources.tables import read_table
 
 COLLECTION = "collection"
@@ -25,10 +25,7 @@ def read_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_feed(msgs: DataFrame) -> DataFrame:
     """Add ``user_id, collection, reason, is_valid`` to feed rows."""
-    d = msgs.withColumn("_d", decoded(F.col("value")))
-    return (d.withColumn("user_id", F.col("_d.user_id")).withColumn("collection", F.col("_d.collection"))
-            .withColumn("reason", F.col("_d.reason")).withColumn("is_valid", F.col("reason").isNull())
-            .drop("_d"))
+    return decode_messages(msgs)
 
 
 def latest_per_user(valid: DataFrame, *carry: str) -> DataFrame:
