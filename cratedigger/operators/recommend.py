@@ -64,6 +64,6 @@ def recommend_nearest_taste(users: DataFrame, blocked: bool = False, exact: bool
     from cratedigger.operators.nearest import nearest_neighbors
     targets, cands = _neighbor_inputs(users, blocked)
     nn = nearest_neighbors(targets, cands, k=1, exact=exact)
-    found = nn.select(F.col("tid").alias("user_id"), F.col("nid").alias("friend"), "dist2")
+    found = nn.select(F.col("tid").alias("user_id"), F.col("nid").alias("friend"), "dist2").checkpoint()
     with_friend = users.join(found, "user_id", "left")
     return apply_friends(users, with_friend, extra=["dist2"])
