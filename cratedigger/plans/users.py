@@ -282,15 +282,14 @@ def implicit_release_recs(spark: SparkSession, tables_dir: str, k: int = 10) ->
     trained on everything else and saved with the run. The held-out hit rate of the model and of the
     most-owned-ids baseline are printed and written next to the result.
     """
-    from cratedigger.operators.implicit import als_recommend, hit_rate, holdout_split, popular_unowned
+    from cratedigger.operators.implicit import als_recommend, hit_rate, holdout_split, popular_baseline_hit_rate
     run = new_run_dir(spark, "implicit_release_recs")
     train, held = holdout_split(_users(spark, tables_dir))
     train = train.checkpoint()
     recs = als_recommend(train, k, model_path=f"{run}/als_model")
     path = write_snapshot(recs, f"{run}/recs")["path"]
     recs = spark.read.parquet(path)
-    base = popular_unowned(train, k).select("user_id", F.explode("recs").alias("release_id"))
-    model_rate, base_rate = hit_rate(recs, held).first(), hit_rate(base, held).first()
+    model_rate, base_rate = hit_rate(recs, held).first(), popular_baseline_hit_rate(train, held, k).first()
     report = spark.createDataFrame(
         [("als", model_rate["users"], model_rate["hits"], model_rate["hit_rate"]),
          ("most_owned", base_rate["users"], base_rate["hits"], base_rate["hit_rate"])],
