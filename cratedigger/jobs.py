@@ -1,4 +1,4 @@
-"""Every job by name, and the reference SQL that states the result of the exact ones."""
+"""Every job by name, and the SQL that states the result of the exact ones."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ JOBS = {
     "refresh_cycles_repeated": cycle.refresh_cycles_repeated,
 }
 
-REFERENCE_SQL = {
+RESULT_SQL = {
     "release_genre_flags": catalog.RELEASE_GENRE_FLAGS_SQL,
     "catalog_quality_report": catalog.CATALOG_QUALITY_REPORT_SQL,
     "genre_label_audit": catalog.GENRE_LABEL_AUDIT_SQL,

@@ -180,7 +180,7 @@ def genre_catalog_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sums.select(F.inline(rows))
 
 
-# Reference SQL stating the results of the jobs above (DuckDB dialect, tables as views).
+# SQL stating the results of the jobs above (DuckDB dialect, tables as views).
 RELEASE_GENRE_FLAGS_SQL = f"SELECT release_id, title, artist, genre,\n  {FLAG_COLUMNS_SQL}\nFROM releases"
 
 _FLAG_COUNT_SQL = " + ".join(f"coalesce({flag_sql('genre', s)}, 0)" for s in SLUGS)

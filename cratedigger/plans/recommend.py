@@ -26,7 +26,7 @@ def recommend_next_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend_by_rank(read_table(spark, tables_dir, "users_scored"), NEXT_RANK).select(*OUT)
 
 
-# Reference SQL: the plain theta-join and all-pairs forms of the strategies (DuckDB dialect).
+# SQL stating the result: the plain theta-join and all-pairs forms of the strategies (DuckDB dialect).
 def _vector_sql(alias: str) -> str:
     from cratedigger.functions.genres import SCORE_COLUMNS
     return "[" + ", ".join(f"coalesce({alias}.{c}, 0)" for c in SCORE_COLUMNS) + "]"

@@ -154,7 +154,7 @@ def release_owner_heavy_hitters(spark: SparkSession, tables_dir: str, k: int = 1
         "release_id", F.col("owners").cast("long"))
 
 
-# Reference SQL stating the results of the jobs above (DuckDB dialect, tables as views).
+# SQL stating the results of the jobs above (DuckDB dialect, tables as views).
 RECOMMENDATION_STATS_REPORT_SQL = """
 SELECT count(*)::BIGINT AS n_users, avg(len(collection))::DOUBLE AS avg_size,
        avg(CASE WHEN len(collection) > 0 THEN len(collection) END)::DOUBLE AS avg_size_nonempty,

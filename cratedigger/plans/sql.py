@@ -1,4 +1,4 @@
-"""Pieces of plain SQL shared by the reference queries that state job results."""
+"""Pieces of plain SQL shared by the SQL that states job results."""
 
 from cratedigger.functions.genres import SCORE_COLUMNS, SLUGS
 

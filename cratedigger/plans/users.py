@@ -191,7 +191,7 @@ def users_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(snap["path"])
 
 
-# Reference SQL stating the results of the jobs above (DuckDB dialect, tables as views).
+# SQL stating the results of the jobs above (DuckDB dialect, tables as views).
 TASTE_VECTORS_SQL = ("SELECT user_id, [" + ", ".join(f"coalesce({c}, 0)" for c in SCORE_COLUMNS)
                      + "]::INT[] AS vector FROM users_scored")
 

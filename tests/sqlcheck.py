@@ -1,4 +1,4 @@
-"""Compare a job's DataFrame with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a job's DataFrame with SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
