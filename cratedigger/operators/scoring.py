@@ -42,16 +42,20 @@ def scores_from_sums(df: DataFrame) -> list:
     return [F.when(F.col(c) > 0, F.col(c).cast("int")).alias(c) for c in SCORE_COLUMNS]
 
 
-def user_scores(users: DataFrame, masks: DataFrame, key: str = "user_id") -> DataFrame:
-    """``(key, <15 scores>)`` for every row of ``users`` (its ``collection`` column is scored).
+def user_scores(users: DataFrame, masks: DataFrame, key: str = "user_id",
+                carry: list[str] | None = None) -> DataFrame:
+    """``(key, <15 scores>, carry...)`` for every row of ``users`` (its ``collection`` is scored).
 
-    A NULL or empty collection gives all-NULL scores. One aggregation, keyed by ``key``.
+    A NULL or empty collection gives all-NULL scores. One aggregation, keyed by ``key``; small
+    ``carry`` columns (ints, not arrays) ride along through it instead of needing a join back.
     """
-    entries = users.select(key, F.explode_outer("collection").alias("release_id"))
+    carry = carry or []
+    entries = users.select(key, *carry, F.explode_outer("collection").alias("release_id"))
     hits = entries.join(masks, "release_id", "left")
     sums = hits.groupBy(key).agg(*[F.sum(mask_bit(F.col("mask"), gi)).alias(c)
-                                   for gi, c in enumerate(SCORE_COLUMNS)])
-    return sums.select(key, *scores_from_sums(sums))
+                                   for gi, c in enumerate(SCORE_COLUMNS)],
+                                 *[F.first(c).alias(c) for c in carry])
+    return sums.select(key, *scores_from_sums(sums), *carry)
 
 
 def release_owner_counts(users: DataFrame) -> DataFrame:

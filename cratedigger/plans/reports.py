@@ -99,8 +99,9 @@ def stale_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = _users(spark, tables_dir)
     suggested = users.where(F.col("recommended_user").isNotNull())
     pairs = suggested.select("recommended_user", "recommended_release").distinct()
-    friends = users.select(F.col("user_id").alias("recommended_user"), F.col("collection").alias("fc"),
-                           has_positive_score().alias("scored"), F.lit(True).alias("known"))
+    friends = (users.select(F.col("user_id").alias("recommended_user"), F.col("collection").alias("fc"),
+                            has_positive_score().alias("scored"), F.lit(True).alias("known"))
+               .join(pairs.select("recommended_user").distinct(), "recommended_user", "left_semi"))
     facts = pairs.join(friends, "recommended_user", "left").select(
         "recommended_user", "recommended_release", F.coalesce("known", F.lit(False)).alias("known"),
         F.coalesce(F.array_contains("fc", F.col("recommended_release")), F.lit(False)).alias("owned"),

@@ -40,13 +40,14 @@ def collection_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored scores that differ from the scores recomputed from the stored collection."""
-    users = _users(spark, tables_dir)
-    fresh = user_scores(users, release_masks(_releases(spark, tables_dir)))
-    stored = unpivot_scores(users, "user_id").withColumnRenamed("score", "stored")
-    recomputed = unpivot_scores(fresh, "user_id").select("user_id", "gi", F.col("score").alias("recomputed"))
-    both = stored.join(recomputed, ["user_id", "gi"])
-    return (both.where(~F.col("stored").eqNullSafe(F.col("recomputed")))
-            .select("user_id", F.col("genre").alias("slug"), "stored", "recomputed"))
+    users = _users(spark, tables_dir).select(
+        "user_id", "collection", *[F.col(c).alias(f"stored_{c}") for c in SCORE_COLUMNS])
+    stored_cols = [f"stored_{c}" for c in SCORE_COLUMNS]
+    both = user_scores(users, release_masks(_releases(spark, tables_dir)), carry=stored_cols)
+    pairs = F.array(*[F.struct(F.lit(s).alias("slug"), F.col(f"stored_{c}").alias("stored"),
+                               F.col(c).alias("recomputed")) for s, c in zip(SLUGS, SCORE_COLUMNS)])
+    long = both.select("user_id", F.inline(pairs))
+    return long.where(~F.col("stored").eqNullSafe(F.col("recomputed")))
 
 
 def taste_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
