@@ -1,0 +1,41 @@
+"""Deterministic load generators: users with runs of consecutive release ids, as the producers
+emit them, for sizing clusters and load-testing the ingest.
+
+Every value derives from the row number by integer arithmetic, so the output does not depend on
+partitioning and any engine can recompute it. Ids fall in ``0 .. id_span + max_len - 1``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cratedigger.functions.messages import encoded
+
+
+def _mix(n: F.Column, seed: int, salt: int) -> F.Column:
+    return F.pmod(F.xxhash64(n, F.lit(seed), F.lit(salt)), F.lit(2 ** 31 - 1))
+
+
+def generate_collections(spark: SparkSession, n: int, seed: int = 1, min_len: int = 150, max_len: int = 300,
+                         id_span: int = 33_667) -> DataFrame:
+    """``user_id, collection``: users ``user1..userN``, each with ``min_len..max_len`` consecutive ids."""
+    rows = spark.range(1, n + 1).withColumnRenamed("id", "n")
+    start = F.pmod(_mix(F.col("n"), seed, 1), F.lit(id_span + 1))
+    length = F.lit(min_len) + F.pmod(_mix(F.col("n"), seed, 2), F.lit(max_len - min_len + 1))
+    return rows.select(F.concat(F.lit("user"), F.col("n").cast("string")).alias("user_id"),
+                       F.sequence(start, start + length - 1).alias("collection"))
+
+
+def generate_activity(spark: SparkSession, n: int, seed: int = 2) -> DataFrame:
+    """Activity-sized lists: 50..150 consecutive ids per user."""
+    return generate_collections(spark, n, seed, 50, 150, 33_817)
+
+
+def as_messages(users: DataFrame, every_nth: int | None = None) -> DataFrame:
+    """Encode generated users as feed values; ``every_nth`` keeps one user in ``n`` (off by default)."""
+    out = users
+    if every_nth:
+        num = F.regexp_extract("user_id", r"(\d+)$", 1).cast("long")
+        out = out.where(F.pmod(num, F.lit(every_nth)) == 0)
+    return out.select("user_id", encoded(F.col("user_id"), F.col("collection")).alias("value"))

@@ -105,3 +105,11 @@ def upsert(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
             cols.append(F.col(f"o.{c}").alias(c))
     extra = [F.col(f"n.{c}").alias(c) for c in supplied if c not in old_cols]
     return joined.select(*cols, *extra)
+
+
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], query: str,
+                   args: dict | None = None) -> DataFrame:
+    """Name DataFrames as temporary views and run a parameterized SQL query over them."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query, args=args or {})
