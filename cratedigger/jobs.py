@@ -49,6 +49,8 @@ JOBS = {
     "friend_top_release": reports.friend_top_release,
     "friend_collection_overlap": reports.friend_collection_overlap,
     "release_owner_heavy_hitters": reports.release_owner_heavy_hitters,
+    "friend_reciprocity": reports.friend_reciprocity,
+    "genre_pair_affinity": users.genre_pair_affinity,
     "feed_decode": feeds.feed_decode,
     "feed_rejects": feeds.feed_rejects,
     "feed_late_arrivals": feeds.feed_late_arrivals,
@@ -100,6 +102,8 @@ RESULT_SQL = {
     "stale_recommendations": reports.STALE_RECOMMENDATIONS_SQL,
     "friend_top_release": reports.FRIEND_TOP_RELEASE_SQL,
     "friend_collection_overlap": reports.FRIEND_COLLECTION_OVERLAP_SQL,
+    "friend_reciprocity": reports.FRIEND_RECIPROCITY_SQL,
+    "genre_pair_affinity": users.GENRE_PAIR_AFFINITY_SQL,
     "feed_decode": feeds.FEED_DECODE_SQL,
     "feed_late_arrivals": feeds.FEED_LATE_ARRIVALS_SQL,
     "feed_top_senders": feeds.FEED_TOP_SENDERS_SQL,

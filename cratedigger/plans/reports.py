@@ -204,3 +204,34 @@ FROM users_scored u JOIN users_scored f ON f.user_id = u.recommended_user"""
 APPROX_RECOMMENDATION_STATS_SQL = """
 SELECT count(*)::BIGINT AS n_users, count(DISTINCT recommended_user)::BIGINT AS approx_friends,
        count(DISTINCT recommended_release)::BIGINT AS approx_releases FROM users_scored"""
+
+
+def friend_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How suggestions link users: one row with ``linked`` (users whose suggested friend is a known
+    user), ``mutual`` (of those, users whose friend suggests them back), ``endpoints`` (distinct
+    suggested friends who have no suggestion themselves) and ``mutual_share``.
+
+    A strategy that points everyone at a few genre leaders shows many links, few mutual ones and few
+    endpoints. The friend side is one row per distinct suggested friend.
+    """
+    users = _users(spark, tables_dir)
+    linked = users.where(F.col("recommended_user").isNotNull()).select("user_id", "recommended_user")
+    friends = (users.select(F.col("user_id").alias("recommended_user"), F.col("recommended_user").alias("back"))
+               .join(linked.select("recommended_user").distinct(), "recommended_user", "left_semi"))
+    j = linked.join(friends, "recommended_user")
+    ends = friends.where(F.col("back").isNull()).agg(F.count(F.lit(1)).cast("long").alias("endpoints"))
+    counts = j.agg(F.count(F.lit(1)).cast("long").alias("linked"),
+                   F.count_if(F.col("back") == F.col("user_id")).cast("long").alias("mutual"))
+    both = counts.withColumn("_one", F.lit(1)).join(ends.withColumn("_one", F.lit(1)), "_one")
+    return both.select("linked", "mutual", "endpoints",
+                       F.try_divide(F.col("mutual").cast("double"), F.col("linked")).alias("mutual_share"))
+
+
+FRIEND_RECIPROCITY_SQL = """
+WITH l AS (SELECT u.user_id, u.recommended_user, f.recommended_user AS back
+           FROM users_scored u JOIN users_scored f ON f.user_id = u.recommended_user)
+SELECT count(*)::BIGINT AS linked, count(*) FILTER (WHERE back = user_id)::BIGINT AS mutual,
+       (SELECT count(*) FROM users_scored f WHERE f.recommended_user IS NULL
+          AND f.user_id IN (SELECT recommended_user FROM users_scored))::BIGINT AS endpoints,
+       count(*) FILTER (WHERE back = user_id) / nullif(count(*), 0)::DOUBLE AS mutual_share
+FROM l"""

@@ -306,3 +306,57 @@ p AS (SELECT a.id AS release_id, b.id AS other_id, count(*) AS users FROM s a JO
       WHERE a.id <> b.id GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY release_id ORDER BY users DESC, other_id) AS position FROM p)
 SELECT release_id, position::INT AS position, other_id, users::BIGINT AS users FROM r WHERE position <= 10"""
+
+
+def _genre_pairs(genres: F.Column) -> F.Column:
+    """All pairs ``(a, b)``, ``a < b``, of a row's genre indexes (at most 105)."""
+    return F.flatten(F.transform(genres, lambda a: F.transform(
+        F.filter(genres, lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+
+
+def genre_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every pair of genres: users with a positive stored score in both, releases flagged with
+    both, and the users' lift (users in both over what independent genres would give).
+
+    Each user and release contributes its own genre pairs (at most 105), counted map-side, so the
+    shuffles carry one partial count per pair and task.
+    """
+    from cratedigger.functions.genres import genre_mask
+    users = _users(spark, tables_dir).select(taste_vector().alias("v"))
+    gis = F.sequence(F.lit(0), F.lit(len(SLUGS) - 1))
+    pos = users.select(F.filter(gis, lambda i: F.get(F.col("v"), i) > 0).alias("g"))
+    n = users.agg(F.count(F.lit(1)).alias("n"))
+    fans = pos.select(F.explode("g").alias("gi")).groupBy("gi").agg(F.count(F.lit(1)).alias("fans"))
+    upairs = (pos.select(F.explode(_genre_pairs(F.col("g"))).alias("p"))
+              .groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.count(F.lit(1)).alias("users")))
+    flags = _releases(spark, tables_dir).select(genre_mask(F.col("genre")).alias("m")).select(
+        F.filter(gis, lambda i: F.col("m").bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0).alias("g"))
+    rpairs = (flags.select(F.explode(_genre_pairs(F.col("g"))).alias("p"))
+              .groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.count(F.lit(1)).alias("releases")))
+    all_pairs = spark.createDataFrame([(a, b) for a in range(len(SLUGS)) for b in range(a + 1, len(SLUGS))],
+                                      "a INT, b INT")
+    fa = fans.select(F.col("gi").alias("a"), F.col("fans").alias("fa"))
+    fb = fans.select(F.col("gi").alias("b"), F.col("fans").alias("fb"))
+    j = (all_pairs.join(upairs, ["a", "b"], "left").join(rpairs, ["a", "b"], "left")
+         .join(fa, "a", "left").join(fb, "b", "left").join(n.withColumn("_one", F.lit(1)),
+                                                              F.lit(1) == F.col("_one")))
+    users_both = F.coalesce("users", F.lit(0)).cast("long")
+    return j.select(slug_of(F.col("a")).alias("genre_a"), slug_of(F.col("b")).alias("genre_b"),
+                    users_both.alias("users"), F.coalesce("releases", F.lit(0)).cast("long").alias("releases"),
+                    F.try_divide((users_both * F.col("n")).cast("double"), F.col("fa") * F.col("fb")).alias("lift"))
+
+
+GENRE_PAIR_AFFINITY_SQL = f"""
+WITH s AS ({SCORES_LONG_SQL}),
+n AS (SELECT count(*) AS n FROM users_scored),
+f AS (SELECT gi, genre, count(*) FILTER (WHERE score > 0) AS fans FROM s GROUP BY gi, genre),
+p AS (SELECT a.gi AS ga, b.gi AS gb, count(*) AS users FROM s a JOIN s b ON a.user_id = b.user_id AND a.gi < b.gi
+      WHERE a.score > 0 AND b.score > 0 GROUP BY ALL),
+fl AS (SELECT release_id, gi FROM ({__import__("cratedigger.plans.sql", fromlist=["x"]).RELEASE_FLAGS_LONG_SQL})),
+rp AS (SELECT a.gi AS ga, b.gi AS gb, count(DISTINCT a.release_id) AS releases FROM fl a JOIN fl b
+       ON a.release_id = b.release_id AND a.gi < b.gi GROUP BY ALL)
+SELECT fa.genre AS genre_a, fb.genre AS genre_b, coalesce(p.users, 0)::BIGINT AS users,
+       coalesce(rp.releases, 0)::BIGINT AS releases,
+       CASE WHEN fa.fans * fb.fans > 0 THEN coalesce(p.users, 0) * n.n / (fa.fans * fb.fans)::DOUBLE END AS lift
+FROM f fa JOIN f fb ON fa.gi < fb.gi CROSS JOIN n
+LEFT JOIN p ON p.ga = fa.gi AND p.gb = fb.gi LEFT JOIN rp ON rp.ga = fa.gi AND rp.gb = fb.gi"""
