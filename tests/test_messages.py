@@ -1,6 +1,5 @@
 """Message validation, and the replace and toggle ingest modes."""
 
-from pyspark.sql import functions as F
 
 from cratedigger.plans.feeds import toggle_apply, toggle_updates
 from cratedigger.sources.feeds import decode_feed, latest_per_user
