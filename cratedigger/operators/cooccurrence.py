@@ -45,8 +45,9 @@ def cooccurrence_top(users: DataFrame, k: int = 10) -> DataFrame:
     expanded = rect.select(F.explode(F.sequence(F.col("I.lo"), F.col("I.hi"))).alias("a"),
                            F.col("J.lo").alias("lo"), F.col("J.hi").alias("hi"))
     weighted = expanded.groupBy("a", "lo", "hi").agg(F.count(F.lit(1)).alias("w"))
-    events = (weighted.select("a", F.col("lo").alias("pos"), F.col("w").alias("delta"))
-              .unionByName(weighted.select("a", (F.col("hi") + 1).alias("pos"), (-F.col("w")).alias("delta")))
+    ends = F.array(F.struct(F.col("lo").alias("pos"), F.col("w").alias("delta")),
+                   F.struct((F.col("hi") + 1).alias("pos"), (-F.col("w")).alias("delta")))
+    events = (weighted.select("a", F.inline(ends))
               .groupBy("a", "pos").agg(F.sum("delta").alias("delta")))
     w = Window.partitionBy("a").orderBy("pos")
     segs = (events.select("a", "pos", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cov"),
