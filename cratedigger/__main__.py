@@ -1,10 +1,14 @@
-"""Run one job from the command line.
+"""Command line.
 
-    python -m cratedigger JOB --tables DIR [--master local[*]] [--checkpoint-dir DIR] [--out DIR]
+    python -m cratedigger JOB --tables DIR [--master M] [--checkpoint-dir DIR] [--out DIR]
+    python -m cratedigger ingest --collection-landing DIR --activity-landing DIR --work DIR [--max-files N]
+    python -m cratedigger cycle --users DIR --base-users PATH --staging DIR --releases PATH
 
-``--tables`` is the folder holding the service's Parquet tables; jobs write below the session's
-``spark.checkpoint.dir`` (``--checkpoint-dir`` sets it when the session has none). The result is
-shown, or written as Parquet to ``--out``.
+``JOB`` runs one job over a folder of Parquet tables and shows (or writes) its result; jobs write
+below the session's ``spark.checkpoint.dir`` (``--checkpoint-dir`` sets it when the session has
+none). ``ingest`` is the long-running consumer: it streams both landing folders into the staging
+change log in one-second micro-batches until stopped. ``cycle`` is the scheduled refresh: it folds
+the complete staged batches into a new version of the user snapshot table and fills suggestions.
 """
 
 from __future__ import annotations
@@ -15,14 +19,7 @@ from cratedigger.jobs import JOBS
 from cratedigger.session import build_session
 
 
-def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="cratedigger")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True)
-    parser.add_argument("--master")
-    parser.add_argument("--checkpoint-dir")
-    parser.add_argument("--out")
-    args = parser.parse_args(argv)
+def run_job(args) -> None:
     spark = build_session(f"cratedigger-{args.job}", args.master)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
@@ -33,5 +30,54 @@ def main(argv: list[str] | None = None) -> None:
         result.show(50, truncate=80)
 
 
+def run_ingest(args) -> None:
+    from cratedigger.sources.feeds import ACTIVITY, COLLECTION
+    from cratedigger.streaming.ingest import feed_stream, start_ingest
+    spark = build_session("cratedigger-ingest", args.master)
+    streams = [feed_stream(spark, args.collection_landing, COLLECTION, args.max_files),
+               feed_stream(spark, args.activity_landing, ACTIVITY, args.max_files)]
+    query = start_ingest(streams, f"{args.work}/staging", f"{args.work}/rejects", f"{args.work}/checkpoints/ingest",
+                         available_now=False, query_name="feed_ingest")
+    query.awaitTermination()
+
+
+def run_scheduled_cycle(args) -> None:
+    from cratedigger.plans.cycle import run_cycle
+    spark = build_session("cratedigger-cycle", args.master)
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    out = run_cycle(spark, args.users, args.base_users, args.staging, spark.read.parquet(args.releases))
+    print(f"users snapshot version {out['version']} at {out['path']}, staged batches up to {out['consumed_batch']}")
+
+
+def main(argv: list[str] | None = None) -> None:
+    import sys
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "ingest":
+        p = argparse.ArgumentParser(prog="cratedigger ingest")
+        p.add_argument("--collection-landing", required=True)
+        p.add_argument("--activity-landing", required=True)
+        p.add_argument("--work", required=True)
+        p.add_argument("--max-files", type=int, default=1)
+        p.add_argument("--master")
+        return run_ingest(p.parse_args(argv[1:]))
+    if argv and argv[0] == "cycle":
+        p = argparse.ArgumentParser(prog="cratedigger cycle")
+        p.add_argument("--users", required=True)
+        p.add_argument("--base-users", required=True)
+        p.add_argument("--staging", required=True)
+        p.add_argument("--releases", required=True)
+        p.add_argument("--checkpoint-dir")
+        p.add_argument("--master")
+        return run_scheduled_cycle(p.parse_args(argv[1:]))
+    p = argparse.ArgumentParser(prog="cratedigger")
+    p.add_argument("job", choices=sorted(JOBS))
+    p.add_argument("--tables", required=True)
+    p.add_argument("--master")
+    p.add_argument("--checkpoint-dir")
+    p.add_argument("--out")
+    return run_job(p.parse_args(argv))
+
+
 if __name__ == "__main__":
     main()
