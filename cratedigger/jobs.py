@@ -109,10 +109,12 @@ RESULT_SQL = {
     "feed_top_senders": feeds.FEED_TOP_SENDERS_SQL,
     "feed_redeliveries": feeds.FEED_REDELIVERIES_SQL,
     "staged_collection_delta": feeds.STAGED_COLLECTION_DELTA_SQL,
+    "activity_toggle_ingest": feeds.ACTIVITY_TOGGLE_INGEST_SQL,
     "collection_feed_ingest": ingest.COLLECTION_FEED_INGEST_SQL,
     "activity_feed_ingest": ingest.ACTIVITY_FEED_INGEST_SQL,
     "merged_feed_ingest": ingest.MERGED_FEED_INGEST_SQL,
     "stream_staged_scores": ingest.STREAM_STAGED_SCORES_SQL,
     "feed_rate_per_minute": ingest.FEED_RATE_PER_MINUTE_SQL,
     "incremental_rescore": cycle.INCREMENTAL_RESCORE_SQL,
+    "hourly_refresh_cycle": cycle.HOURLY_REFRESH_CYCLE_SQL,
 }
