@@ -13,6 +13,7 @@ from cratedigger.functions.genres import has_positive_score
 from cratedigger.operators.friends import GENRE_RANK, NEXT_RANK, rank_friends
 from cratedigger.operators.picks import friend_top_releases
 from cratedigger.operators.scoring import release_owner_counts
+from cratedigger.session import checkpointed
 
 
 def candidates_of(users: DataFrame) -> DataFrame:
@@ -64,6 +65,6 @@ def recommend_nearest_taste(users: DataFrame, blocked: bool = False, exact: bool
     from cratedigger.operators.nearest import nearest_neighbors
     targets, cands = _neighbor_inputs(users, blocked)
     nn = nearest_neighbors(targets, cands, k=1, exact=exact)
-    found = nn.select(F.col("tid").alias("user_id"), F.col("nid").alias("friend"), "dist2").checkpoint()
+    found = checkpointed(nn.select(F.col("tid").alias("user_id"), F.col("nid").alias("friend"), "dist2"))
     with_friend = users.join(found, "user_id", "left")
     return apply_friends(users, with_friend, extra=["dist2"])

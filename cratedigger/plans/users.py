@@ -15,7 +15,7 @@ from cratedigger.operators.scoring import (
 )
 from cratedigger.operators.topk import top_k_per_group
 from cratedigger.plans.sql import RANKED_GENRES_SQL, RECOMPUTED_LONG_SQL, SCORES_LONG_SQL
-from cratedigger.session import new_run_dir
+from cratedigger.session import checkpointed, new_run_dir
 from cratedigger.sources.tables import read_table, write_snapshot
 
 
@@ -286,7 +286,7 @@ def implicit_release_recs(spark: SparkSession, tables_dir: str, k: int = 10) ->
     from cratedigger.operators.implicit import als_recommend, hit_rate, holdout_split, popular_baseline_hit_rate
     run = new_run_dir(spark, "implicit_release_recs")
     train, held = holdout_split(_users(spark, tables_dir))
-    train = train.checkpoint()
+    train = checkpointed(train)
     recs = als_recommend(train, k, model_path=f"{run}/als_model")
     path = write_snapshot(recs, f"{run}/recs")["path"]
     recs = spark.read.parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a cluster session: adaptive execution re-plans joins and shuffle partition counts from
 # runtime sizes, splits skewed join partitions, and the session clock is UTC so producer times and
@@ -34,17 +34,29 @@ def build_session(app_name: str = "cratedigger", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; every job writes below it.
 
-    On a cluster this is a shared file system (HDFS, S3, ...), so written tables and streaming
-    checkpoints survive the loss of any executor. The setting must be present on the session.
+    On a cluster this is a shared file system (HDFS, S3, ...), so written tables, checkpoints and
+    streaming state survive the loss of any executor, and the setting must be present. A local-mode
+    session without it (a laptop, a test) gets a fresh temporary folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        import tempfile
+        folder = tempfile.mkdtemp(prefix="cratedigger-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and read back: cuts a long lineage so that lost
+    executors recompute from the written copy, and lets several consumers share one computation."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the work root."""
     return f"{work_root(spark)}/cratedigger/{job}-{uuid.uuid4().hex[:12]}"

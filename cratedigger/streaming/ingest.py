@@ -38,15 +38,16 @@ def feed_stream(spark: SparkSession, source: str, feed: str, max_files: int | No
                 kafka: dict | None = None, max_offsets: int | None = None) -> DataFrame:
     """A feed as a streaming DataFrame ``seq, sent_at, msg_key, value, feed``.
 
-    ``source`` is a landing folder, or a topic when ``kafka`` holds the connector options; the Kafka
-    record timestamp, partition and offset then form ``seq``.
+    ``source`` is a landing folder, or a topic when ``kafka`` holds the connector options; ``seq``
+    is then the broker timestamp in microseconds, scaled by 1000, plus the offset's last three
+    digits, which keeps the order of one partition's records within a microsecond.
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka").options(**kafka).option("subscribe", source)
         if max_offsets:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets))
         raw = reader.load()
-        seq = (F.unix_micros("timestamp") * F.lit(1000) + F.col("partition") * F.lit(100) + F.col("offset") % 100)
+        seq = F.unix_micros("timestamp") * F.lit(1000) + F.col("offset") % 1000
         rows = raw.select(seq.alias("seq"), F.col("timestamp").alias("sent_at"),
                           F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"))
     else:

@@ -63,3 +63,11 @@ def test_parse_rejects_merge_diff(spark, scale):
     want = {rid: "new" if rid not in old else ("unchanged" if old[rid] == row[:4] else "changed")
             for rid, row in accepted.items()}
     assert {r.release_id: r.change for r in dump_catalog_diff(spark, folder).collect()} == want
+
+
+def test_csv_export_reads_back_the_same_rows(spark):
+    from cratedigger.plans.catalog import dump_csv_export, dump_csv_rows
+    folder = tables("sf0.01")
+    back = dump_csv_export(spark, folder)
+    rows = dump_csv_rows(spark.read.parquet(f"{folder}/release_dump.parquet"))
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
