@@ -26,3 +26,15 @@ def test_stream_equals_batch_and_replay_is_harmless(spark, tmp_path):
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
     rejects = spark.read.parquet(out["rejects"]).select("seq").distinct().count()
     assert rejects == decode_feed(read_feeds(spark, folder)).where(~F.col("is_valid")).count()
+
+
+def test_published_messages_decode_to_the_stored_collections(spark):
+    from cratedigger.functions.messages import decode_messages
+    from cratedigger.plans.ingest import message_publish
+    folder = tables("sf0.01")
+    published = decode_messages(message_publish(spark, folder))
+    assert published.where(~F.col("is_valid")).count() == 0
+    got = published.select("user_id", "collection")
+    stored = (spark.read.parquet(folder + "/users_scored.parquet").where(F.col("collection").isNotNull())
+              .select("user_id", "collection"))
+    assert got.exceptAll(stored).count() == 0 and stored.exceptAll(got).count() == 0
