@@ -9,10 +9,12 @@ benchmark are compared window by window.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedigger.llm.keys import broadcast_if_counted_small, one_row_each, reshuffled, row_key, stored
+from cratedigger.llm.keys import broadcast_if_counted_small, reshuffled, row_key, stored
 from cratedigger.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -21,45 +23,47 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def words_of(text: Column) -> Column:
-    """Words of ASCII digits, letters and all non-ASCII characters, with A-Z lower-cased only."""
+def word_hashes(text: Column) -> Column:
+    """Hashes of the words: runs of ASCII digits and letters, A-Z lower-cased, and non-ASCII characters."""
     ascii_only = F.octet_length(text) == F.length(text)
     lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.coalesce(F.array_remove(F.split(lowered, BETWEEN_WORDS, -1), ""), F.array().cast("array<string>"))
+    words = F.array_remove(F.split(lowered, BETWEEN_WORDS, -1), "")
+    return F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
 
 
-def _grams(words: str, n: int, hashed) -> Column:
-    """``hashed`` over each run of ``n`` consecutive words; empty for shorter texts."""
-    runs = F.transform(F.sequence(F.lit(0), F.size(words) - n),
-                       lambda i: hashed(i, [F.get(F.col(words), i + k) for k in range(n)]))
-    return F.when(F.size(words) >= n, runs)
+def _windows(df: DataFrame, n: int) -> DataFrame:
+    """``df`` with one row per run of ``n`` consecutive ``words``, as columns ``at`` and ``run``.
 
+    Rows with fewer words stay once, with nulls. ``words`` holds word hashes. The run is zipped from
+    shifted copies of that array, so that combining its words is compiled code; functions with a
+    lambda are interpreted.
+    """
+    count = F.greatest(F.size("words") - n + 1, F.lit(0))
+    shifted = [F.slice("words", k + 1, count).alias(f"w{k}") for k in range(n)]
+    return df.select("*", F.posexplode_outer(F.arrays_zip(*shifted)).alias("at", "run")).drop("words")
 
-def _prints(words: str, window: int, short: list[int]) -> Column:
-    """Winnowed hashes for full windows, and every hash of the lengths in ``short``."""
-    span = window - PRINT_WORDS + 1
-    smallest = F.transform(F.sequence(F.lit(0), F.size("grams") - span),
-                           lambda i: F.least(*[F.get(F.col("grams"), i + k) for k in range(span)]))
-    none = F.array().cast("array<bigint>")
-    parts = [F.coalesce(F.when(F.size("grams") >= span, smallest), none)]
-    parts += [F.coalesce(_grams(words, n, lambda i, run: F.xxhash64(*run)), none) for n in short]
-    return F.array_distinct(F.concat(*parts))
 
+def _run_words(n: int, start: int = 0) -> list[Column]:
+    return [F.col("run")[f"w{k}"] for k in range(start, start + n)]
 
-def _with_prints(df: DataFrame, window: int, short: list[int]) -> DataFrame:
-    return (df.withColumn("grams", _grams("words", PRINT_WORDS, lambda i, run: F.xxhash64(*run)))
-            .withColumn("prints", _prints("words", window, short)).drop("grams"))
 
+def _prints(df: DataFrame, n: int, window: int) -> DataFrame:
+    """``df`` with the ``print`` of each run of ``n`` words: the smallest hash of five words in a full
+    window, the hash of all words in a shorter one; null where there is no run."""
+    runs = _windows(df, n)
+    if n == window and window > PRINT_WORDS:
+        value = F.least(*[F.xxhash64(*_run_words(PRINT_WORDS, k)) for k in range(n - PRINT_WORDS + 1)])
+    else:
+        value = F.xxhash64(*_run_words(n))
+    return runs.withColumn("print", F.when(F.col("run").isNotNull(), reshuffled(value))).drop("at", "run")
 
-def _windows(df: DataFrame, lengths: list[int]) -> DataFrame:
-    """One row per run of each length: its first word's position, length and two hashes."""
-    def window(n):
-        return _grams("words", n, lambda i, run: F.struct(
-            i.alias("at"), F.lit(n).alias("n"), F.xxhash64(*run).alias("h"), F.hash(*run).alias("g")))
 
-    empty = F.array().cast("array<struct<at:int,n:int,h:bigint,g:int>>")
-    runs = F.concat(*[F.coalesce(window(n), empty) for n in lengths])
-    return one_row_each(df, runs, "w").drop("words").select("*", "w.*").drop("w")
+def _hashed_windows(df: DataFrame, lengths: list[int]) -> DataFrame:
+    """One row per run of each length, with its start ``at``, its length ``n`` and two hashes."""
+    parts = [_windows(df, n).where(F.col("run").isNotNull())
+             .withColumns({"n": F.lit(n), "h": reshuffled(F.xxhash64(*_run_words(n))), "g": F.hash(*_run_words(n))})
+             .drop("run") for n in lengths]
+    return reduce(DataFrame.unionAll, parts)
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -70,29 +74,30 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
     Item rows that repeat an id add their windows to that item. A hit without an item id counts
     words but adds no item. Repeated document rows are reported once.
     """
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), words_of(F.col(item_text)).alias("words"))
-    sizes = items.where(F.size("words") > 0).groupBy(F.least(F.size("words"), F.lit(window)).alias("n")).agg(
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), word_hashes(F.col(item_text)).alias("words"))
+    items = items.where(F.size("words") > 0)
+    sizes = items.groupBy(F.least(F.size("words"), F.lit(window)).alias("n")).agg(
         F.sum(F.size("words")).alias("rows")).collect()  # at most ``window`` rows
     short, item_words = sorted(r.n for r in sizes if r.n < window), sum(r.rows for r in sizes)
     lengths = [*short, window]
-
-    prints = stored(_with_prints(docs.select(
-        row_key(doc_id, text).alias("doc"), words_of(F.col(text)).alias("words")), window, short)
-        .select("doc", F.size("words").cast("long").alias("n_words"), "prints"), "text-prints")
-    own = _windows(items.withColumn("own", F.least(F.size("words"), F.lit(window))), lengths).where("n = own")
-    wanted = (_with_prints(items.where(F.size("words") >= window), window, []).select(F.explode_outer("prints").alias("p"))
-              .union(own.where(F.col("n") < window).select("h")).distinct())
-    wanted = broadcast_if_counted_small(wanted.select(reshuffled("p").alias("p")), item_words, 16)
-    suspects = (one_row_each(prints.select("doc", "prints"), F.col("prints"), "p").select("doc", "p").withColumn("p", reshuffled("p"))
-                .join(wanted, "p", "left_semi").select(F.col("doc").alias("suspect")).distinct())
-
-    found = broadcast_if_counted_small(
-        own.groupBy("n", "h", "g").agg(F.collect_set("item").alias("found")).select(
-            "n", "g", reshuffled("h").alias("j"), "found"), item_words, 64)
-    hits = (_windows(docs.select(row_key(doc_id, text).alias("doc"), F.col(text).alias("body"))
-                     .join(suspects, F.col("doc") == F.col("suspect"), "left_semi")
-                     .select("doc", words_of(F.col("body")).alias("words")), lengths)
-            .withColumn("j", reshuffled("h")).join(found, ["j", "g", "n"]))
+    own = items.withColumn("own", F.least(F.size("words"), F.lit(window)))
+
+    wanted = reduce(DataFrame.unionAll, [_prints(own.where(F.col("own") == n), n, window).select("print") for n in lengths])
+    wanted = broadcast_if_counted_small(wanted.distinct().withColumn("known", F.lit(True)), item_words, 16)
+    texts = docs.select(row_key(doc_id, text).alias("doc"), word_hashes(F.col(text)).alias("words"))
+    counted = texts.select("doc", F.size("words").cast("long").alias("n_words"), "words")
+    prints = reduce(DataFrame.unionAll, [_prints(counted, n, window) for n in lengths])
+    checked = stored(prints.join(wanted, "print", "left").groupBy("doc")
+                     .agg(F.max("n_words").alias("n_words"), F.max("known").alias("suspect")), "text-prints")
+
+    found = (_hashed_windows(own, lengths).where("n = own").groupBy("n", "h", "g")
+             .agg(F.collect_set("item").alias("found")).withColumnRenamed("h", "j"))
+    found = broadcast_if_counted_small(found, item_words, 64)
+    suspects = checked.where("suspect").select(F.col("doc").alias("suspect"))
+    bodies = docs.select(row_key(doc_id, text).alias("doc"), F.col(text).alias("body"))
+    hits = (_hashed_windows(bodies.join(suspects, F.col("doc") == F.col("suspect"), "left_semi")
+                            .select("doc", word_hashes(F.col("body")).alias("words")), lengths)
+            .withColumnRenamed("h", "j").join(found, ["j", "g", "n"]))
     merged = F.aggregate(
         "runs", F.struct(F.lit(0).alias("end"), F.lit(0).alias("total")),
         lambda acc, r: F.struct(F.greatest(acc.end, r.at + r.n).alias("end"),
@@ -102,8 +107,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
                .agg(F.sort_array(F.collect_set(F.struct("at", "n"))).alias("runs"),
                     F.array_sort(F.array_distinct(F.flatten(F.collect_set("found")))).alias("items"))
                .select("hit", merged.alias("n_hit"), "items"))
-    counts = prints.groupBy("doc").agg(F.max("n_words").alias("n_words"))
-    return (counts.join(per_doc, F.col("doc") == F.col("hit"), "left")
+    return (checked.join(per_doc, F.col("doc") == F.col("hit"), "left")
             .select("doc", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 

@@ -20,14 +20,14 @@ def row_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(F.col(text_column)).alias("digest"))
 
 
-def reshuffled(hash_column: str) -> Column:
+def reshuffled(hashed: Column) -> Column:
     """A one-to-one image of a 64-bit hash to join on after grouping by that hash.
 
     Spark splits an oversized join partition only if both sides are shuffled for the join itself.
     The output of ``groupBy(hash)`` is not shuffled again for a join on ``hash``, but it is for a
     join on this image, so a hash shared by a third of all rows no longer lands in one task.
     """
-    return F.bitwise_not(F.col(hash_column))
+    return F.bitwise_not(hashed)
 
 
 def broadcast_if_counted_small(side: DataFrame, rows: int, row_bytes: int) -> DataFrame:

@@ -38,8 +38,8 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     windows = one_row_each(rows.select("doc", "lines"), runs, "w").select("doc", "w.*").where(~F.col("blank")).drop("blank")
     repeated = (windows.groupBy("h", "g")
                 .agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select(reshuffled("h").alias("h"), "g", "first"))
-    later = (windows.withColumn("h", reshuffled("h")).join(repeated, ["h", "g"])
+                .where("n > 1").select(reshuffled(F.col("h")).alias("h"), "g", "first"))
+    later = (windows.withColumn("h", reshuffled(F.col("h"))).join(repeated, ["h", "g"])
              .where(F.struct("doc", "line") != F.col("first"))
              .groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("starts")))
 
