@@ -163,8 +163,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
     seen = (pages.select("host", F.xxhash64("html").alias("page"), "html")
             .mapInPandas(tokens, "host string, page long, token long, around long, is_text boolean, n long").distinct())
-    vectors = seen.groupBy("host", "token", "around", "is_text").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"))
+    vectors = stored(seen.groupBy("host", "token", "around", "is_text").agg(
+        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages")), "page-tokens")
     root = vectors.where(F.col("token") == _token("")).select("host", F.col("pages").alias("all_pages"))
     frequent = (vectors.join(root, "host").where(
         F.col("pages") >= F.greatest(F.lit(TEMPLATE_PAGES), TEMPLATE_SHARE * F.col("all_pages"))))
