@@ -117,12 +117,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "embed
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found = []
             for ids, matrix, asked, query in zip(batch["ids"], batch["rows"], batch["asked"], batch["query"]):
                 ids, v = np.frombuffer(ids, np.int64), np.frombuffer(matrix, np.float64).reshape(-1, width)
                 scores = np.stack(asked).astype(np.float64) @ v.T
                 for q, row in zip(query, scores):
                     best = _best(row, ids, k + 1)
-                    yield pd.DataFrame({"query": q, "id": ids[best], "score": row[best].astype(np.int64)})
+                    found.append((np.full(len(best), q), ids[best], row[best].astype(np.int64)))
+            if found:
+                yield pd.DataFrame(dict(zip(("query", "id", "score"), map(np.concatenate, zip(*found)))))
 
     def send(bounded: bool):
         """Deal queries to the ring they lie in, or to every ring that may still hold a better vector."""
