@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedigger.llm.components import component_roots
-from cratedigger.llm.keys import reshuffled, stored
+from cratedigger.llm.keys import reshuffled, row_key, stored
 from cratedigger.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -163,10 +163,10 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS, chunk: int = CHUN
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
+    """Per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``, ``text_hash``, ``group``.
 
     ``component_id`` is the smallest id in the document's component, itself included; it is null if
-    no row of the component has an id. Words are separated by ASCII white space and A-Z are lower-cased.
+    no row of the component has an id. ``group`` tells components apart even then. Words are separated by ASCII white space and A-Z are lower-cased.
     A text of fewer words than a shingle is one shingle. Missing, empty and blank texts have
     fingerprint 0 and are linked like any others. Repeated rows stay.
     """
@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     def prints_of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="uint64").astype("int64")
 
-    prints = stored(docs.select(F.col(doc_id).alias("doc_id"), prints_of(F.col(text).cast("binary")).alias("print")), "simhash")
+    prints = stored(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), prints_of(F.col(text).cast("binary")).alias("print")), "simhash")
     distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "simhash-distinct")
     roots = component_roots(fingerprint_links(distinct.select("print"), radius))
     grouped = (distinct.join(roots, distinct["print"] == roots["node"], "left")
@@ -182,9 +182,21 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     smallest = (grouped.groupBy("root").agg(F.min("first").alias("component_id"))
                 .select(reshuffled(F.col("root")).alias("root"), "component_id"))
     of_print = (grouped.withColumn("root", reshuffled(F.col("root"))).join(smallest, "root")
-                .select(F.col("print").alias("known"), "component_id"))
+                .select(F.col("print").alias("known"), "component_id", F.col("root").alias("group")))
     return (prints.join(of_print, F.col("print") == F.col("known"))
-            .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_hash", "group"))
+
+
+def one_of_each_group(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` with one row per near-duplicate group: the smallest id, then the smallest text hash.
+
+    Rows without an id stand behind all others. Of repeated rows one stays.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("digest")).alias("key")))
+    kept = near_duplicates(docs, text, doc_id).groupBy("group").agg(first.alias("r")).select(F.col("r.key").alias("kept"))
+    rows = docs.select(F.struct("*").alias("row"), row_key(doc_id, text).alias("doc"))
+    return (rows.join(kept, F.col("doc") == F.col("kept"), "left_semi").dropDuplicates(["doc"])
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def test_near_duplicates_against_all_pairs(spark, texts):
         if doc is not None:
             smallest[find(i)] = min(doc, smallest.get(find(i), doc))
     expected = Counter((d, f"{p:016x}", smallest.get(find(i))) for i, ((d, _), p) in enumerate(zip(docs, prints)))
-    assert Counter(map(tuple, near_duplicates(frame(spark, docs)).collect())) == expected
+    assert Counter(map(tuple, near_duplicates(frame(spark, docs)).select("doc_id", "fingerprint", "component_id").collect())) == expected
 
 
 def test_buckets_above_the_chunk_size_lose_no_link(spark):
