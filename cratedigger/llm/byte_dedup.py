@@ -31,8 +31,8 @@ ANCHOR = 64
 # Window starts handled at once; a longer text is read in overlapping segments.
 SEGMENT = 1 << 20
 SHARD_BYTES = 4 << 20
-# Anchors with more different runs than this are resolved by counting window hashes.
-CROWDED = 2000
+# Anchors with more different runs than fill a shard are resolved by counting window hashes.
+CROWDED = SHARD_BYTES // (2 * LENGTH)
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
