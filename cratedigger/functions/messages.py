@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Envelope columns of a feed table, and the declared schema streams read it with.
 FEED_SCHEMA = "seq BIGINT, sent_at TIMESTAMP, msg_key STRING, value STRING"
 
-_ASCII = r"^[\x00-\x7F]+$"
+_ASCII = r"\A\p{ASCII}+\z"
 
 # The message fields as declared types; "0" is only read once its JSON type is known to be a string.
 VALUE_SCHEMA = "struct<`0`: string, `1`: array<bigint>>"
@@ -33,7 +33,10 @@ def decode_messages(df: DataFrame, value: str = "value") -> DataFrame:
     projection, so the optimizer keeps one parse of each kind per message.
     """
     v = F.col("_v")
-    parsed = df.withColumns({"_v": F.try_parse_json(F.col(value)),
+    # The parser ignores text after a complete value. Such text breaks at least one of two wrappings.
+    in_list = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(value), F.lit("}")))
+    parsed = df.withColumns({"_v": F.try_parse_json(F.col(value)), "_whole": in_list.isNotNull() & in_object.isNotNull(),
                              "_j": F.from_json(F.col(value), VALUE_SCHEMA)})
     typed = parsed.withColumns({
         "_t": F.schema_of_variant(v),
@@ -44,7 +47,7 @@ def decode_messages(df: DataFrame, value: str = "value") -> DataFrame:
     })
     t0, t1, user_id, ids = F.col("_t0"), F.col("_t1"), F.col("_u"), F.col("_ids")
     reason = (F.when(F.col(value).isNull(), F.lit("null_value"))
-              .when(v.isNull(), F.lit("not_json"))
+              .when(v.isNull() | ~F.col("_whole"), F.lit("not_json"))
               .when(~F.col("_t").startswith("OBJECT"), F.lit("not_object"))
               .when(t0.isNull(), F.lit("missing_user"))
               .when(t0 == "VOID", F.lit("null_user"))
@@ -58,7 +61,7 @@ def decode_messages(df: DataFrame, value: str = "value") -> DataFrame:
     checked = typed.withColumn("reason", reason)
     ok = F.col("reason").isNull()
     return (checked.withColumns({"user_id": F.when(ok, user_id), "collection": F.when(ok, ids), "is_valid": ok})
-            .drop("_v", "_j", "_t", "_t0", "_t1", "_u", "_ids"))
+            .drop("_v", "_whole", "_j", "_t", "_t0", "_t1", "_u", "_ids"))
 
 
 def encoded(user_id: Column, collection: Column) -> Column:

@@ -161,7 +161,7 @@ def taste_clusters(spark: SparkSession, tables_dir: str, k: int | None = None, s
         "user_id", taste_vector().alias("vec"))
     data = users.withColumn("features", array_to_vector(F.col("vec").cast("array<double>"))).persist()
     n = data.count()
-    clusters = k or max(2, min(1000, n // 2000 + 2))
+    clusters = k or n // 2000 + 2
     model = KMeans(k=clusters, seed=seed, maxIter=20, featuresCol="features").fit(data)
     model.write().overwrite().save(f"{run}/kmeans_model")
     out = model.transform(data)

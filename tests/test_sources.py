@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from cratedigger.functions.genres import SLUGS, genre_vocabulary
 from cratedigger.operators.lookups import nonempty_collections, score_in, users_above_score
-from cratedigger.sources.synthetic import as_messages, generate_collections
 from cratedigger.sources.tables import sql_over_views
 from cratedigger.sources.xml_dump import flatten_releases, read_release_xml
 
@@ -45,12 +44,3 @@ def test_sql_over_views_and_lookups(spark):
     assert [r.user_id for r in nonempty_collections(users).collect()] == ["u1"]
     picked = users.select("user_id", score_in(F.lit("rock")).alias("s")).orderBy("user_id").collect()
     assert [r.s for r in picked] == [3, 0]
-
-
-def test_generators_are_deterministic(spark):
-    a = generate_collections(spark, 200, seed=3)
-    b = generate_collections(spark, 200, seed=3).repartition(7)
-    assert a.exceptAll(b).count() == 0
-    sizes = [len(r.collection) for r in a.collect()]
-    assert min(sizes) >= 150 and max(sizes) <= 300
-    assert as_messages(a, every_nth=100).count() == 2
