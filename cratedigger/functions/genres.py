@@ -35,10 +35,10 @@ def vocabulary_df(spark: SparkSession, slugs: list[str] = SLUGS) -> DataFrame:
 
 
 def genre_vocabulary(spark: SparkSession, path: str) -> DataFrame:
-    """Read a vocabulary file with one slug per line as ``(gi, slug)``, keeping file order."""
-    text = spark.read.text(path, wholetext=True)
-    return (text.select(F.posexplode(F.split(F.trim(F.col("value")), r"\s*\n\s*")).alias("gi", "slug"))
-            .where(F.col("slug") != "").select(F.col("gi").cast("int"), "slug"))
+    """Read a vocabulary file with one slug per line as ``(gi, slug)``; ``gi`` is the 0-based line
+    number, blank lines counted."""
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", r"\r?\n")).alias("gi", "line"))
+    return lines.select("gi", F.trim("line").alias("slug")).where(F.col("slug") != "")
 
 
 def slug_array() -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cratedigger.plans import catalog, cycle, feeds, ingest, recommend, reports, users
+from cratedigger.plans import catalog, cycle, feeds, ingest, recommend, reports, service, strategies, users
 
 JOBS = {
     "release_dump_parse": catalog.release_dump_parse,
@@ -67,6 +67,12 @@ JOBS = {
     "incremental_rescore": cycle.incremental_rescore,
     "hourly_refresh_cycle": cycle.hourly_refresh_cycle,
     "refresh_cycles_repeated": cycle.refresh_cycles_repeated,
+    "staged_score_changes": feeds.staged_score_changes,
+    "catalog_rollout": service.catalog_rollout,
+    "service_bootstrap": service.service_bootstrap,
+    "strategy_backtest": strategies.strategy_backtest,
+    "friend_chain_lengths": strategies.friend_chain_lengths,
+    "recommend_unique_friends": strategies.recommend_unique_friends,
 }
 
 RESULT_SQL = {
@@ -117,4 +123,6 @@ RESULT_SQL = {
     "feed_rate_per_minute": ingest.FEED_RATE_PER_MINUTE_SQL,
     "incremental_rescore": cycle.INCREMENTAL_RESCORE_SQL,
     "hourly_refresh_cycle": cycle.HOURLY_REFRESH_CYCLE_SQL,
+    "staged_score_changes": feeds.STAGED_SCORE_CHANGES_SQL,
+    "strategy_backtest": strategies.STRATEGY_BACKTEST_SQL,
 }

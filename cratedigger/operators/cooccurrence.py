@@ -58,6 +58,6 @@ def cooccurrence_top(users: DataFrame, k: int = 10) -> DataFrame:
     last = F.least(F.col("next") - 1, F.col("pos") + k)
     cands = (segs.select("a", "cov", F.explode(F.sequence(F.col("pos"), last)).alias("b"))
              .where(F.col("b") != F.col("a")))
-    top = top_k_per_group(cands, ["a"], [F.desc("cov"), F.asc("b")], k, salt_on=["b"])
+    top = top_k_per_group(cands, ["a"], [F.desc("cov"), F.asc("b")], k)
     return top.select(F.col("a").alias("release_id"), "position", F.col("b").alias("other_id"),
                       F.col("cov").cast("long").alias("users"))

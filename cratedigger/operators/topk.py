@@ -5,23 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of one group are spread over this many sub-groups for the first pass.
-SALT_BUCKETS = 64
-
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
-                    position: str = "position", salt_on: list[str] | None = None,
-                    buckets: int = SALT_BUCKETS) -> DataFrame:
+                    position: str = "position") -> DataFrame:
     """Keep the first ``k`` rows of each group by ``order`` and number them 1..k in ``position``.
 
-    Two passes: the first ranks within ``(group, salt)`` where the salt hashes ``salt_on`` columns
-    (a hot group is split ``buckets`` ways), the second ranks the at most ``k * buckets`` survivors
-    of each group. ``order`` must be a total order within a group for a deterministic result.
+    Spark applies the limit inside each task before the shuffle, so a hot group arrives as at most
+    ``k`` rows per task. ``order`` must be a total order within a group for a deterministic result.
     """
-    salt_cols = salt_on or [c for c in df.columns if c not in group]
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)))
-    first = (salted.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*group, "_salt").orderBy(*order))).where(F.col("_r") <= k))
-    ranked = first.withColumn(position, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col(position) <= k).drop("_salt", "_r").withColumn(
-        position, F.col(position).cast("int"))
+    ranked = df.withColumn(position, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col(position) <= k).withColumn(position, F.col(position).cast("int"))

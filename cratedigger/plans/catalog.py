@@ -8,6 +8,8 @@ folder, so the accepted rows and the rejects come from the same pass.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,13 +92,15 @@ def release_genre_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(snap["path"])
 
 
-def refresh_catalog(spark: SparkSession, releases: DataFrame, dump: DataFrame, run: str) -> dict:
-    """Parse, merge and flag; writes the rejects, the merged catalog and the scored catalog."""
-    parsed = write_parsed(dump, run)
-    dump_rejects(parsed).write.mode("overwrite").parquet(f"{run}/rejects")
-    merged = write_snapshot(merge_catalog(releases, accepted_releases(parsed)), f"{run}/releases")
-    scored = write_snapshot(flag_releases(spark.read.parquet(merged["path"])), f"{run}/releases_scored")
-    return {"releases": merged["path"], "releases_scored": scored["path"], "rejects": f"{run}/rejects"}
+def refresh_catalog(spark: SparkSession, releases: DataFrame, dump: DataFrame, catalog_dir: str) -> dict:
+    """Parse, merge and flag a dump. ``catalog_dir`` may outlive the run: the merged and the scored
+    catalog become its newest versions, which later cycles read, and each load keeps its own rejects."""
+    load = f"{catalog_dir}/loads/{uuid.uuid4().hex[:12]}"
+    parsed = write_parsed(dump, load)
+    dump_rejects(parsed).write.parquet(f"{load}/rejects")
+    merged = write_snapshot(merge_catalog(releases, accepted_releases(parsed)), f"{catalog_dir}/releases")
+    scored = write_snapshot(flag_releases(spark.read.parquet(merged["path"])), f"{catalog_dir}/releases_scored")
+    return {"releases": merged["path"], "releases_scored": scored["path"], "rejects": f"{load}/rejects"}
 
 
 def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

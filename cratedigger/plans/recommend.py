@@ -92,9 +92,9 @@ def recommend_nearest_blocked(spark: SparkSession, tables_dir: str) -> DataFrame
     return users.select(*OUT, "dist2")
 
 
-def recommend_nearest_approx(spark: SparkSession, tables_dir: str, probes: int = 2) -> DataFrame:
-    """Approximate nearest-taste friends: each target searches only the ``probes`` cells nearest to
-    it. Recall against the exact search (share of targets whose friend is at the exact minimum
+def recommend_nearest_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate nearest-taste friends: each target searches only the cells that could hold a much
+    nearer user than its own cell does. Recall against the exact search (share of targets whose friend is at the exact minimum
     distance) is printed and written next to the result."""
     from cratedigger.operators.recommend import recommend_nearest_taste
     run = new_run_dir(spark, "recommend_nearest_approx")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedigger.functions.genres import has_positive_score
-from cratedigger.operators.joins import broadcast_if_small
+from cratedigger.operators.joins import broadcast_if_measured
 from cratedigger.operators.picks import friend_top_releases
 from cratedigger.operators.scoring import release_owner_counts
 from cratedigger.sources.tables import read_table
@@ -126,7 +126,7 @@ def friend_top_release(spark: SparkSession, tables_dir: str) -> DataFrame:
 def friend_collection_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Releases each user shares with their suggested friend, and whether they own their suggestion.
 
-    The friend side holds one collection per distinct friend; it is broadcast when that count
+    The friend side holds one collection per distinct friend; it is broadcast when its size
     allows, so followers of a popular friend are not shuffled to one task.
     """
     users = _users(spark, tables_dir)
@@ -134,7 +134,7 @@ def friend_collection_overlap(spark: SparkSession, tables_dir: str) -> DataFrame
     friend_ids = linked.select(F.col("recommended_user").alias("friend_id")).distinct()
     friends = (users.select(F.col("user_id").alias("friend_id"), F.col("collection").alias("fc"))
                .join(friend_ids, "friend_id", "left_semi"))
-    friends = broadcast_if_small(friends, friend_ids.count(), 4096)
+    friends = broadcast_if_measured(friends)
     j = linked.join(friends, linked["recommended_user"] == friends["friend_id"])
     own = F.coalesce(F.col("collection"), F.array().cast("array<bigint>"))
     theirs = F.coalesce(F.col("fc"), F.array().cast("array<bigint>"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cratedigger.functions.genres import (
     SCORE_COLUMNS, SLUGS, genre_flag, ranked_genres, slug_of, taste_vector,
 )
-from cratedigger.operators.joins import broadcast_if_small
+from cratedigger.operators.joins import broadcast_if_measured
 from cratedigger.operators.scoring import (
     collection_entries as explode_entries, release_masks, release_owner_counts as owner_counts,
     unpivot_scores, user_scores,
@@ -96,7 +96,7 @@ def genre_leaderboard(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     long = positive_scores_long(_users(spark, tables_dir), "recommended_release", "recommended_user")
     ranks = score_histogram_ranks(long)
     contenders = long.join(ranks.where(F.col("rank") <= k), ["gi", "score"], "left_semi")
-    top = top_k_per_group(contenders, ["gi"], [F.desc("score"), F.asc("user_id")], k, salt_on=["user_id"])
+    top = top_k_per_group(contenders, ["gi"], [F.desc("score"), F.asc("user_id")], k)
     return top.select("genre", "position", "user_id", "score", "recommended_release", "recommended_user")
 
 
@@ -155,7 +155,7 @@ def release_popularity_by_genre(spark: SparkSession, tables_dir: str, k: int = 1
         F.when(genre_flag(F.col("genre"), s).isNotNull(), F.lit(gi)) for gi, s in enumerate(SLUGS)
     ])).alias("gi")).where(F.col("gi").isNotNull())
     owned = flagged.join(owner_counts(_users(spark, tables_dir)), "release_id")
-    top = top_k_per_group(owned, ["gi"], [F.desc("owners"), F.asc("release_id")], k, salt_on=["release_id"])
+    top = top_k_per_group(owned, ["gi"], [F.desc("owners"), F.asc("release_id")], k)
     return top.select(slug_of(F.col("gi")).alias("genre"), "position", "release_id", "title",
                       F.col("owners").cast("long"))
 
@@ -180,7 +180,7 @@ def enrich_users(users: DataFrame, releases: DataFrame) -> DataFrame:
     otherwise the shuffled join relies on adaptive skew splitting.
     """
     catalog = releases.select(F.col("release_id").alias("recommended_release"), "title", "artist")
-    catalog = broadcast_if_small(catalog, releases.count(), 256)
+    catalog = broadcast_if_measured(catalog)
     return users.join(catalog, "recommended_release", "left").select(*users.columns, "title", "artist")
 
 
