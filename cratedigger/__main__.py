@@ -2,12 +2,14 @@
 
     python -m cratedigger JOB --tables DIR [--master M] [--checkpoint-dir DIR] [--out DIR]
     python -m cratedigger ingest --collection-landing DIR --activity-landing DIR --work DIR [--max-files N]
-    python -m cratedigger cycle --users DIR --base-users PATH --staging DIR --releases PATH
+    python -m cratedigger catalog --dump PATH --catalog DIR [--base-releases PATH]
+    python -m cratedigger cycle --users DIR --base-users PATH --staging DIR --catalog DIR
 
 ``JOB`` runs one job over a folder of Parquet tables and shows (or writes) its result; jobs write
 below the session's ``spark.checkpoint.dir`` (``--checkpoint-dir`` sets it when the session has
 none). ``ingest`` is the long-running consumer: it streams both landing folders into the staging
-change log in one-second micro-batches until stopped. ``cycle`` is the scheduled refresh: it folds
+change log in one-second micro-batches until stopped. ``catalog`` merges a dump (an XML file, or a Parquet
+table of elements) into the lasting catalog. ``cycle`` is the scheduled refresh: it folds
 the complete staged batches into a new version of the user snapshot table and fills suggestions.
 """
 
@@ -41,12 +43,25 @@ def run_ingest(args) -> None:
     query.awaitTermination()
 
 
+def run_catalog(args) -> None:
+    from cratedigger.plans.catalog import load_catalog
+    from cratedigger.sources.xml_dump import read_dump_file
+    spark = build_session("cratedigger-catalog", args.master)
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    dump = spark.read.parquet(args.dump) if args.dump.rstrip("/").endswith(".parquet") else read_dump_file(spark, args.dump)
+    base = spark.read.parquet(args.base_releases) if args.base_releases else None
+    out = load_catalog(spark, dump, args.catalog, base)
+    print(f"catalog at {out['releases_scored']}, rejected entries at {out['rejects']}")
+
+
 def run_scheduled_cycle(args) -> None:
     from cratedigger.plans.cycle import run_cycle
+    from cratedigger.sources.tables import read_latest
     spark = build_session("cratedigger-cycle", args.master)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    out = run_cycle(spark, args.users, args.base_users, args.staging, spark.read.parquet(args.releases))
+    out = run_cycle(spark, args.users, args.base_users, args.staging, read_latest(spark, f"{args.catalog}/releases_scored"))
     print(f"users snapshot version {out['version']} at {out['path']}, staged batches up to {out['consumed_batch']}")
 
 
@@ -61,12 +76,20 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--max-files", type=int, default=1)
         p.add_argument("--master")
         return run_ingest(p.parse_args(argv[1:]))
+    if argv and argv[0] == "catalog":
+        p = argparse.ArgumentParser(prog="cratedigger catalog")
+        p.add_argument("--dump", required=True)
+        p.add_argument("--catalog", required=True)
+        p.add_argument("--base-releases")
+        p.add_argument("--checkpoint-dir")
+        p.add_argument("--master")
+        return run_catalog(p.parse_args(argv[1:]))
     if argv and argv[0] == "cycle":
         p = argparse.ArgumentParser(prog="cratedigger cycle")
         p.add_argument("--users", required=True)
         p.add_argument("--base-users", required=True)
         p.add_argument("--staging", required=True)
-        p.add_argument("--releases", required=True)
+        p.add_argument("--catalog", required=True)
         p.add_argument("--checkpoint-dir")
         p.add_argument("--master")
         return run_scheduled_cycle(p.parse_args(argv[1:]))

@@ -18,7 +18,7 @@ from cratedigger.functions.release_xml import flat_release_columns, parse_entrie
 from cratedigger.operators.scoring import flag_releases
 from cratedigger.plans.sql import FLAG_COLUMNS_SQL, flag_sql
 from cratedigger.session import new_run_dir
-from cratedigger.sources.tables import load_new_table, read_table, upsert, write_snapshot
+from cratedigger.sources.tables import latest_version, load_new_table, read_latest, read_table, upsert, write_snapshot
 
 RELEASE_COLUMNS = ["release_id", "title", "artist", "genre"]
 
@@ -103,6 +103,16 @@ def refresh_catalog(spark: SparkSession, releases: DataFrame, dump: DataFrame, c
     return {"releases": merged["path"], "releases_scored": scored["path"], "rejects": f"{load}/rejects"}
 
 
+def load_catalog(spark: SparkSession, dump: DataFrame, catalog_dir: str, base: DataFrame | None = None) -> dict:
+    """Merge a dump into the lasting catalog in ``catalog_dir``, whose newest version cycles read. Before
+    its first version the dump is merged into ``base``, or starts an empty catalog."""
+    if latest_version(spark, f"{catalog_dir}/releases"):
+        base = read_latest(spark, f"{catalog_dir}/releases")
+    elif base is None:
+        base = spark.createDataFrame([], "release_id BIGINT, title STRING, artist STRING, genre STRING")
+    return refresh_catalog(spark, base, dump, catalog_dir)
+
+
 def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole catalog job: parse the dump, merge it into the catalog, flag genres, write both."""
     run = new_run_dir(spark, "catalog_refresh")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cratedigger.functions.genres import SCORE_COLUMNS
 from cratedigger.operators.recommend import recommend_by_rank
 from cratedigger.operators.scoring import release_masks, user_scores
-from cratedigger.plans.catalog import RELEASE_COLUMNS, refresh_catalog
+from cratedigger.plans.catalog import load_catalog
 from cratedigger.plans.cycle import USER_COLUMNS, run_cycle, stage_messages
 from cratedigger.plans.reports import format_report, stats_report
 from cratedigger.plans.users import enrich_users
@@ -38,8 +38,8 @@ def roll_out_catalog(users: DataFrame, releases: DataFrame) -> DataFrame:
 def catalog_rollout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load a catalog dump, rescore everyone and renew the suggestions of users whose scores changed."""
     run = new_run_dir(spark, "catalog_rollout")
-    catalog = refresh_catalog(spark, read_table(spark, tables_dir, "releases"),
-                              read_table(spark, tables_dir, "release_dump"), f"{run}/catalog")
+    catalog = load_catalog(spark, read_table(spark, tables_dir, "release_dump"), f"{run}/catalog",
+                           base=read_table(spark, tables_dir, "releases"))
     users = roll_out_catalog(read_table(spark, tables_dir, "users_scored"), spark.read.parquet(catalog["releases_scored"]))
     report = spark.read.parquet(write_snapshot(users, f"{run}/rollout")["path"])
     write_snapshot(report.select(*USER_COLUMNS), f"{run}/users")
@@ -49,8 +49,7 @@ def catalog_rollout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bootstrap(spark: SparkSession, dump: DataFrame, messages: DataFrame, service_dir: str) -> DataFrame:
     """Build catalog, users and the front-end view in the new folder ``service_dir`` from a dump and feed
     messages alone. Prints the statistics report and returns the front-end view."""
-    empty = spark.createDataFrame([], "release_id BIGINT, title STRING, artist STRING, genre STRING")
-    catalog = refresh_catalog(spark, empty.select(*RELEASE_COLUMNS), dump, f"{service_dir}/catalog")
+    catalog = load_catalog(spark, dump, f"{service_dir}/catalog")
     releases = spark.read.parquet(catalog["releases_scored"])
     scores = ", ".join(f"{c} INT" for c in SCORE_COLUMNS)
     nobody = f"{service_dir}/no_users"
