@@ -13,11 +13,11 @@ messages per micro-batch).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedigger.functions.messages import FEED_SCHEMA
-from cratedigger.sources.feeds import decode_feed, latest_per_user
+from cratedigger.sources.feeds import FEED_TABLES, decode_feed, latest_per_user
 
 # Micro-batch interval of a continuously running consumer.
 BATCH_INTERVAL = "1 second"
@@ -34,20 +34,28 @@ def land_feed(feed_rows: DataFrame, landing_dir: str, rows_per_file: int = 500)
     return files
 
 
+def broker_order(feed: str) -> Column:
+    """One order over all broker records, from their ``timestamp``, ``partition`` and ``offset``: by time in
+    milliseconds, then feed, partition and offset, each at a fixed width in one 38-digit number."""
+    millis = F.greatest(F.unix_millis("timestamp"), F.lit(0))
+    digits = F.concat(millis.cast("string"), F.lit(str(list(FEED_TABLES).index(feed))),
+                      F.lpad(F.col("partition").cast("string"), 5, "0"), F.lpad(F.col("offset").cast("string"), 19, "0"))
+    return digits.cast("decimal(38,0)")
+
+
 def feed_stream(spark: SparkSession, source: str, feed: str, max_files: int | None = 1,
                 kafka: dict | None = None, max_offsets: int | None = None) -> DataFrame:
     """A feed as a streaming DataFrame ``seq, sent_at, msg_key, value, feed``.
 
-    ``source`` is a landing folder, or a topic when ``kafka`` holds the connector options; ``seq``
-    is then the broker timestamp in microseconds, scaled by 1000, plus the offset's last three
-    digits, which keeps the order of one partition's records within a microsecond.
+    ``source`` is a landing folder, or a topic when ``kafka`` holds the connector options; ``seq`` is
+    then made by ``broker_order``.
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka").options(**kafka).option("subscribe", source)
         if max_offsets:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets))
         raw = reader.load()
-        seq = F.unix_micros("timestamp") * F.lit(1000) + F.col("offset") % 1000
+        seq = broker_order(feed)
         rows = raw.select(seq.alias("seq"), F.col("timestamp").alias("sent_at"),
                           F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"))
     else:
@@ -58,8 +66,8 @@ def feed_stream(spark: SparkSession, source: str, feed: str, max_files: int | No
     return rows.withColumn("feed", F.lit(feed))
 
 
-def _append_batch_log(spark: SparkSession, folder: str, batch_id: int, rows: int) -> None:
-    entry = spark.createDataFrame([(batch_id, rows)], "batch_id BIGINT, rows BIGINT")
+def _append_batch_log(spark: SparkSession, folder: str, batch_id: int) -> None:
+    entry = spark.createDataFrame([(batch_id,)], "batch_id BIGINT")
     entry.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
         f"{folder}/_batches")
 
@@ -73,7 +81,7 @@ def staging_writer(staging_dir: str, rejects_dir: str):
              .write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}"))
             latest = latest_per_user(decoded.where("is_valid"), "feed")
             latest.write.mode("overwrite").parquet(f"{staging_dir}/batch_id={batch_id}")
-            _append_batch_log(batch.sparkSession, staging_dir, batch_id, 0)
+            _append_batch_log(batch.sparkSession, staging_dir, batch_id)
         finally:
             decoded.unpersist()
     return write
@@ -108,12 +116,11 @@ def read_staging(spark: SparkSession, staging_dir: str, after: int | None = None
                  upto: int | None = None) -> DataFrame:
     """Staged users from batches ``after < batch_id <= upto``: ``user_id, collection, seq, feed``,
     the highest seq per user winning. Batch folders outside the range are pruned, not read."""
-    schema = "user_id STRING, collection ARRAY<BIGINT>, seq BIGINT, feed STRING, batch_id BIGINT"
     try:
-        staged = spark.read.schema(schema).parquet(staging_dir)
+        staged = spark.read.parquet(staging_dir)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema).drop("batch_id")
+            return spark.createDataFrame([], "user_id STRING, collection ARRAY<BIGINT>, seq BIGINT, feed STRING")
         raise
     if after is not None:
         staged = staged.where(F.col("batch_id") > after)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cratedigger.plans.ingest import land
 from cratedigger.sources.feeds import decode_feed, latest_per_user, read_feeds
-from cratedigger.streaming.ingest import feed_stream, ingest_feeds, read_staging, start_ingest
+from cratedigger.streaming.ingest import broker_order, feed_stream, ingest_feeds, read_staging, start_ingest
 from tests.conftest import tables
 
 
@@ -38,3 +38,13 @@ def test_published_messages_decode_to_the_stored_collections(spark):
     stored = (spark.read.parquet(folder + "/users_scored.parquet").where(F.col("collection").isNotNull())
               .select("user_id", "collection"))
     assert got.exceptAll(stored).count() == 0 and stored.exceptAll(got).count() == 0
+
+
+def test_broker_records_are_ordered_by_time_feed_partition_and_offset(spark):
+    made_up = [("2024-01-01 00:00:00", 9, 5000), ("2024-01-01 00:00:00.001", 0, 999), ("2024-01-01 00:00:00.001", 0, 1000),
+               ("2024-01-01 00:00:00.001", 2, 7), ("2024-01-01 00:00:00.001", 10, 3), ("2024-01-01 00:00:00.002", 0, 2 ** 62)]
+    rows = spark.createDataFrame(made_up, "t STRING, partition INT, offset BIGINT").withColumn("timestamp", F.to_timestamp("t"))
+    seqs = [r for r in rows.select(broker_order("collection").alias("c"), broker_order("activity").alias("a")).collect()]
+    keys = [r.c for r in seqs]
+    assert None not in keys and keys == sorted(set(keys))
+    assert seqs[4].c < seqs[1].a < seqs[5].c
