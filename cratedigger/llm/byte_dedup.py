@@ -101,18 +101,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED
     # An anchor found once has nothing to compare; the rest are few.
     shared = runs.groupBy("anchor").count().where("count > 1").select(reshuffled(F.col("anchor")).alias("anchor"))
     rest = stored(runs.withColumn("anchor", reshuffled(F.col("anchor"))).join(shared, "anchor", "left_semi"), "shared-runs")
-    kinds = rest.groupBy("anchor", "whole").agg(F.count("*").alias("n"))
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    kinds = stored(kinds.join(mixed, "anchor"), "run-kinds")
-
-    known = kinds.select(reshuffled(F.col("whole")).alias("whole"), "anchor", "n", "kinds")
-    marked = rest.withColumn("whole", reshuffled(F.col("whole"))).join(known, ["whole", "anchor"])
-    span = lambda first, last: F.struct(first.alias("start"), (last + length).alias("stop"))
-    everywhere = marked.where("n > 1").select("a", "b", span(F.col("first"), F.col("last")).alias("span"))
-
     # One copy of each different run stands for all; only runs found once still need the answer.
-    one = marked.where("kinds > 1").groupBy("anchor", "whole", "kinds", "n").agg(F.min(F.struct("a", "b", "first", "last")).alias("r"))
-    asked = stored(one.select("r.*", "anchor", "kinds", "n"), "open-runs")
+    kinds = stored(rest.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("a", "b", "first", "last")).alias("r")), "run-kinds")
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    asked = stored(kinds.join(mixed, "anchor").select("r.*", "anchor", "kinds", "n"), "open-runs")
+
+    copied = kinds.where("n > 1").select(reshuffled(F.col("whole")).alias("whole"), "anchor")
+    span = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("stop")).alias("span")
+    everywhere = rest.withColumn("whole", reshuffled(F.col("whole"))).join(copied, ["whole", "anchor"], "left_semi").select("a", "b", span)
     per_doc = asked.groupBy("a", "b").agg(F.collect_list(F.struct("first", "last", "anchor", "kinds", "n")).alias("open"))
     per_doc = broadcast_if_counted_small(per_doc.select(F.struct("a", "b").alias("in_doc"), "open"), asked.count(), 64)
     cut = F.substring("body", F.col("r.first") + 1, F.col("r.last") - F.col("r.first") + length)
