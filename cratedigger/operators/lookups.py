@@ -30,11 +30,6 @@ def users_above_score(users: DataFrame, genre: str, level: int) -> DataFrame:
     return users.where(F.coalesce(F.col(f"{genre}_score"), F.lit(0)) > level)
 
 
-def users_split(users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(with a suggestion, without one)`` by whether ``recommended_user`` is set."""
-    return users.where(F.col("recommended_user").isNotNull()), users.where(F.col("recommended_user").isNull())
-
-
 def recommendation_reset(users: DataFrame) -> DataFrame:
     """Clear both suggestions (used for users whose collection changed)."""
     return users.withColumns({"recommended_release": F.lit(None).cast("bigint"),

@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from cratedigger.functions.genres import SLUGS, genre_vocabulary
-from cratedigger.operators.lookups import nonempty_collections, score_in, users_above_score
+from cratedigger.operators.lookups import nonempty_collections, release_lookup, score_in, user_score_lookup, users_above_score
+from cratedigger.operators.scoring import flag_releases
 from cratedigger.sources.tables import sql_over_views
 from cratedigger.sources.xml_dump import flatten_releases, read_release_xml
 
@@ -44,3 +45,12 @@ def test_sql_over_views_and_lookups(spark):
     assert [r.user_id for r in nonempty_collections(users).collect()] == ["u1"]
     picked = users.select("user_id", score_in(F.lit("rock")).alias("s")).orderBy("user_id").collect()
     assert [r.s for r in picked] == [3, 0]
+    assert [tuple(r) for r in user_score_lookup(users, "u2", "rock").collect()] == [("u2", 0)]
+    assert user_score_lookup(users, "nobody", "rock").count() == 0
+
+
+def test_flags_of_chosen_releases(spark):
+    releases = spark.createDataFrame([(1, "a", "x", "Rock; Jazz"), (2, "b", "y", None), (3, "c", "z", "Rock")],
+                                     "release_id BIGINT, title STRING, artist STRING, genre STRING")
+    found = {r.release_id: (r.rock_score, r.jazz_score) for r in release_lookup(flag_releases(releases), [1, 2, 9]).collect()}
+    assert found == {1: (1, 1), 2: (None, None)}
