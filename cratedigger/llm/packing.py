@@ -31,19 +31,20 @@ def load_encoder(vocabulary: str):
     """An encoder for the vocabulary of a byte-level BPE ``tokenizers`` file.
 
     It runs on ``tiktoken``, which gives the ids that ``tokenizers`` gives, several times faster.
-    Strings of special tokens in a text are plain text.
+    The string of an added token, such as ``<|endoftext|>``, becomes that token wherever it stands.
     """
     import tiktoken
 
     with open(vocabulary, encoding="utf-8") as file:
-        vocab = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
     # Printable bytes stand for themselves in the file, the others for code points from 256 on.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in shown}
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocab.items() if not token.startswith("<|")}
-    encoding = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), np.uint32)
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in added}
+    encoding = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return lambda text: np.array(encoding.encode(text, allowed_special="all"), np.uint32)
 
 
 def piece_lengths(tokens: int, context: int = CONTEXT) -> list[int]:

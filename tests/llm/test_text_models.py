@@ -45,9 +45,9 @@ def test_shards_keep_documents_when_one_is_added(spark):
 def test_pieces_rebuild_every_document(spark):
     from tokenizers import Tokenizer
     exact = Tokenizer.from_file(default_vocabulary())
-    exact.encode_special_tokens = True
     docs = [r[:] for r in spark.read.parquet(tables("sf0.001") + "/documents.parquet").select("doc_id", "text").collect()]
-    docs += [(-1, None), (-2, ""), (-3, "a<|endoftext|>b 　\x85 日本 🙂\t\n  x"), (-4, "long words " * 9000), (None, "no id")]
+    docs += [(-1, None), (-2, ""), (-3, "a<|endoftext|>b 　\x85 日本 🙂\t\n  x"), (-4, "long words " * 9000), (None, "no id"),
+             (-5, "a  <|endoftext|><|endoftext|>\n\n b <|endoftext|"), (-6, "<|endoftext|>")]
     pieces = pack_documents(spark.createDataFrame(docs, "doc_id long, text string"), default_vocabulary()).collect()
     assert len({p.sequence_id for p in pieces}) == len(pieces)
     by_doc = {}
