@@ -58,13 +58,19 @@ def _words(names: str) -> re.Pattern:
 FOREIGN_WORDS, LAYOUT_WORDS = _words(FOREIGN), _words(LAYOUT)
 
 
-@dataclass
+@dataclass(eq=False)
 class Place:
     """Where text stands: the tags around it, and what they say about it."""
 
     tag: str = ""
     path: str = ""
+    around: Place | None = None
     silent: bool = False
+    framed: bool = False  # by a tag or role, here or further out
+    named: bool = False  # the element's own class or id has a foreign word
+    arranged: bool = False  # the element itself is a header or has a layout word
+    in_article: bool = False
+    names_around: int = 0  # named elements from here outwards
     foreign: bool = False
     layout: bool = False
     main: bool = False
@@ -73,13 +79,21 @@ class Place:
         names = f"{attrs.get('class', '')} {attrs.get('id', '')}".strip()
         style = attrs.get("style", "").replace(" ", "").lower()
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in style
-        marks_main = tag in MAIN and not self.foreign
         outer = tag not in ("html", "body")
+        # Blog systems write categories, tags and the page's number into the class of these elements.
+        own_article = tag in MAIN and not self.in_article
+        named = outer and not own_article and bool(FOREIGN_WORDS.search(names))
         return Place(
-            tag, f"{self.path}/{tag}.{names}", self.silent or tag in SILENT or hidden,
-            self.foreign or outer and (tag in FRAME or attrs.get("role", "").lower() in FRAME_ROLES or bool(FOREIGN_WORDS.search(names))),
-            not (marks_main or self.main) and (self.layout or outer and (tag == "header" or bool(LAYOUT_WORDS.search(names)))),
-            self.main or marks_main)
+            tag, f"{self.path}/{tag}.{names if outer and not own_article else ''}", self, self.silent or tag in SILENT or hidden,
+            self.framed or outer and (tag in FRAME or attrs.get("role", "").lower() in FRAME_ROLES), named,
+            outer and (tag == "header" or bool(LAYOUT_WORDS.search(names))), self.in_article or tag == "article", self.names_around + named)
+
+    def judge(self, wrappers: set[Place]) -> None:
+        """Set ``foreign``, ``layout`` and ``main`` from the element around; names of ``wrappers`` say nothing."""
+        out = self.around
+        self.foreign = out.foreign or self.framed or self.named and self not in wrappers
+        self.main = out.main or self.tag in MAIN and not out.foreign
+        self.layout = not self.main and (out.layout or self.arranged)
 
 
 class PageReader(HTMLParser):
@@ -91,6 +105,38 @@ class PageReader(HTMLParser):
         self.feed(html or "")
         self.close()
         self.end_block()
+        self.judge()
+
+    def judge(self) -> None:
+        """Tell the main part from the rest.
+
+        A foreign word may also stand in the class of a wrapper around the page's article or main
+        element ("page no-comments"). It is ignored if no such element stands outside such parts and
+        they hold more text than everything outside. That text is kept as well.
+        """
+        for place in self.places[1:]:
+            place.judge(set())
+        wrappers = set()
+        for tag in ("main", "article"):
+            marks = [p for p in self.places if p.tag == tag and not (p.framed or p.silent)]
+            least = min((p.names_around for p in marks), default=0)
+            if not least:
+                continue
+            held, named = {p for p in marks if p.names_around == least}, set()
+            for place in list(held):
+                while place := place.around:
+                    if place.named:
+                        named.add(place)
+            for place in self.places:
+                if place.around in held:
+                    held.add(place)
+            outside = self.slots()
+            if sum(len(text) for text, place in self.blocks if place in held) > sum(len(text) for text, _ in outside):
+                wrappers |= named
+                for place in self.places[1:]:
+                    place.judge(wrappers)
+                for _, place in outside:
+                    place.main = True
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()

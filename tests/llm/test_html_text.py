@@ -1,5 +1,7 @@
 """Main text of made-up web pages."""
 
+import pytest
+
 from cratedigger.llm.html_text import extract_main_text, page_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head>
@@ -15,6 +17,22 @@ def test_article_without_its_surroundings():
     assert page_text(PAGE, set()) == "A & B\n\nFirst line goes on\n\nSecond <p> é\n\nOne\n\nTwo"
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("name", ["post type-post category-social", "post-12 comments-open", "tag-alerts", "page no-comments"])
+def test_class_words_of_the_article_and_its_wrappers(tag, name):
+    text = "An article longer than its comments"
+    inner = f'<p>{text}</p><div class="share">Share</div><section class="comments"><article>Nice</article></section>'
+    beside = '<div class="related"><article>Other</article></div><div class="comments">Reply</div>'
+    assert page_text(f'<{tag} class="{name}">{inner}</{tag}>{beside}', set()) == text
+    assert page_text(f'<div class="{name}"><nav>Home</nav><{tag}>{inner}</{tag}>{beside}</div>', set()) == text
+    assert page_text(f'<main><div id="{name}"><article class="{name}">{inner}</article>{beside}</div></main>', set()) == text
+
+
+def test_comments_in_articles_are_no_main_part():
+    assert page_text('<div>A long text without an article</div><div id="comments"><article>Nice</article></div>', set()) == (
+        "A long text without an article")
+
+
 def test_template_of_a_site_without_marked_articles(spark):
     """Texts that stand on most pages of a host go; texts of repeated pages and of other hosts stay."""
     body = "<html><body><div><b>Our great site</b></div><div><p>Text {0}</p><p>Call us</p></div></body></html>"
