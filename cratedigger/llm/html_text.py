@@ -2,11 +2,12 @@
 
 A page is a sequence of tokens: its tags, each with the tags around it, and its text blocks. Tokens
 that occur equally often on the same pages of a host share an occurrence vector and form a class. A
-class of several tokens that stands on most of the host's pages belongs to the template if the tags
-around its texts do too. Everything else on a page fills the template's slots.
+class of several tokens that stands on most of the host's pages belongs to the template if the parts
+that hold its texts do too; a text counts as many tokens as it has words. Everything else on a page
+fills the template's slots.
 
 Slots inside menus, headers, footers, sidebars, notices, adverts, forms and comments are dropped. If
-the page marks its main part, the text is what that part holds; otherwise it is all remaining slots.
+the page marks its main part, the text is the slots of that part; otherwise it is all remaining slots.
 """
 
 from __future__ import annotations
@@ -181,19 +182,27 @@ def _token(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\n".join(parts)) - (1 << 63)
 
 
-def page_tokens(html: str | None) -> Counter:
-    """How often each (token, token around it, is text) occurs outside the frame and the main part."""
+def page_tokens(html: str | None) -> tuple[int, Counter]:
+    """A key of the page's text, and how often each (token, part that holds it, words) occurs outside the frame.
+
+    Tags have no words. Pages that differ only in their frame have one key.
+    """
     page = PageReader(html)
-    tags = [(_token(p.path), 0, False) for p in page.places if not (p.foreign or p.layout or p.main)]
-    texts = [(_token(p.path, text), _token(p.path), True) for text, p in page.slots() if not p.main]
-    return Counter(tags + texts)
+    slots = page.slots()
+    tags = [(_token(p.path), 0, 0) for p in page.places if not (p.foreign or p.layout)]
+    texts = [(_token(p.path, text), _token(p.around.path if p.around else ""), text.count(" ") + 1) for text, p in slots]
+    return _token(*([text for text, p in slots if p.main] or [html or ""])), Counter(tags + texts)
 
 
 def page_text(html: str | None, template: set[int]) -> str:
-    """The page's main text, blocks in order with an empty line between them."""
+    """The page's main text, blocks in order with an empty line between them.
+
+    A marked main part in which everything is repeated is a repeated article, and is kept.
+    """
     slots = PageReader(html).slots()
-    marked = [text for text, place in slots if place.main]
-    return "\n\n".join(marked or [text for text, place in slots if _token(place.path, text) not in template])
+    marked = [(text, place) for text, place in slots if place.main]
+    own = [text for text, place in marked or slots if _token(place.path, text) not in template]
+    return "\n\n".join(own or [text for text, _ in marked])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -203,20 +212,23 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(host, page, *token, n) for host, page, html in batch[["host", "page", "html"]].itertuples(index=False)
-                    for token, n in page_tokens(html).items()]
-            yield pd.DataFrame(rows, columns=["host", "page", "token", "around", "is_text", "n"])
-
-    seen = (pages.select("host", F.xxhash64("html").alias("page"), "html")
-            .mapInPandas(tokens, "host string, page long, token long, around long, is_text boolean, n long").distinct())
-    vectors = stored(seen.groupBy("host", "token", "around", "is_text").agg(
+            rows = []
+            for host, html in batch[["host", "html"]].itertuples(index=False):
+                page, found = page_tokens(html)
+                rows += [(host, page, *token, n) for token, n in found.items()]
+            yield pd.DataFrame(rows, columns=["host", "page", "token", "around", "words", "n"])
+
+    seen = (pages.select("host", "html")
+            .mapInPandas(tokens, "host string, page long, token long, around long, words long, n long").distinct())
+    vectors = stored(seen.groupBy("host", "token", "around", "words").agg(
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages")), "page-tokens")
     root = vectors.where(F.col("token") == _token("")).select("host", F.col("pages").alias("all_pages"))
     frequent = (vectors.join(root, "host").where(
         F.col("pages") >= F.greatest(F.lit(TEMPLATE_PAGES), TEMPLATE_SHARE * F.col("all_pages"))))
-    classes = frequent.groupBy("host", "vector", "pages").count().where("count > 1").select("host", "vector", "pages")
+    classes = (frequent.groupBy("host", "vector", "pages").agg(F.sum(F.greatest("words", F.lit(1))).alias("size"))
+               .where("size > 1").select("host", "vector", "pages"))
     valid = frequent.join(classes, ["host", "vector", "pages"])
-    nested = valid.where("is_text").join(valid.where("not is_text").select("host", F.col("token").alias("around")), ["host", "around"])
+    nested = valid.where("words > 0").join(valid.where("words = 0").select("host", F.col("token").alias("around")), ["host", "around"])
     return nested.groupBy("host").agg(F.collect_set("token").alias("texts"))
 
 

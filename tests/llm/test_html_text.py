@@ -33,6 +33,16 @@ def test_comments_in_articles_are_no_main_part():
         "A long text without an article")
 
 
+def test_site_text_repeated_inside_marked_articles(spark):
+    """A notice in every article goes, whatever the number of paragraphs; an article published many times stays."""
+    page = '<body><article id="post-{0}" class="post-{0} category-{0}"><h1>Title {0}</h1>{1}<p>Read our terms</p></article></body>'
+    rows = [(i, "http://a.example/%d" % i, page.format(i, "".join(f"<p>Part {i} {k}</p>" for k in range(i % 4)))) for i in range(8)]
+    rows += [(10 + i, "http://b.example/", f"<nav>{i}</nav><article><p>Same article</p></article>") for i in range(5)]
+    out = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [out[i] for i in range(8)] == ["\n\n".join([f"Title {i}", *(f"Part {i} {k}" for k in range(i % 4))]) for i in range(8)]
+    assert [out[i] for i in range(10, 15)] == ["Same article"] * 5
+
+
 def test_template_of_a_site_without_marked_articles(spark):
     """Texts that stand on most pages of a host go; texts of repeated pages and of other hosts stay."""
     body = "<html><body><div><b>Our great site</b></div><div><p>Text {0}</p><p>Call us</p></div></body></html>"
