@@ -19,9 +19,14 @@ from cratedigger.sources.tables import read_table
 
 
 def keep_documents_with_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language is found: those without text or without a letter."""
-    found = identify_languages(docs, fit_language_model(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Drop documents in which no language can be found: those without text or without a letter.
+
+    If no document names its language, there is nothing to tell languages by, and letters decide alone.
+    """
+    model = fit_language_model(docs.where(F.col("lang") != UNKNOWN))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The corpus pipeline on the small tables and on made-up odd rows."""
 
+import pytest
+
 import corpus_pipeline
 from cratedigger.llm.keys import stored
 from tests.conftest import tables
@@ -25,6 +27,14 @@ def test_each_stage_on_odd_rows(spark):
     assert ids[4] == ids[5]
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_any_language_label_stay(spark, label):
+    texts = ["plain words", "日本", "é", "", "12 %%", None]
+    docs = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_documents_with_a_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
 def test_run(spark):
     out = corpus_pipeline.run(spark, tables("sf0.001"))
     assert out.count() > 0 and {"doc_id", "ids", "length"} <= set(out.columns)
