@@ -44,12 +44,12 @@ def one_row_each(df: DataFrame, array: Column, name: str) -> DataFrame:
     return df.withColumn(name, F.explode_outer(array)).where(F.col(name).isNotNull())
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written as Parquet below the session's shared checkpoint folder and read back.
 
     Unlike a checkpoint this computes ``df`` once and compresses it. Later steps read the files, so a
     lost executor costs no recomputation of what came before.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)

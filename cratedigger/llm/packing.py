@@ -30,10 +30,13 @@ TEXTS_AT_ONCE = 500
 def load_encoder(vocabulary: str):
     """An encoder for the vocabulary of a byte-level BPE ``tokenizers`` file.
 
-    It runs on ``tiktoken``, which gives the ids that ``tokenizers`` gives, several times faster.
-    The string of an added token, such as ``<|endoftext|>``, becomes that token wherever it stands.
+    It runs on ``tiktoken``, which gives the ids that ``tokenizers`` gives, several times faster. Its
+    pattern matcher gives up on about a million white-space characters in a row; ``tokenizers`` reads
+    such a text. The string of an added token, such as ``<|endoftext|>``, becomes that token wherever
+    it stands.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(vocabulary, encoding="utf-8") as file:
         content = json.load(file)
@@ -44,7 +47,16 @@ def load_encoder(vocabulary: str):
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in added}
     encoding = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-    return lambda text: np.array(encoding.encode(text, allowed_special="all"), np.uint32)
+    patient = lru_cache(maxsize=1)(lambda: Tokenizer.from_file(vocabulary))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            ids = encoding.encode(text, allowed_special="all")
+        except ValueError:
+            ids = patient().encode(text, add_special_tokens=False).ids
+        return np.array(ids, np.uint32)
+
+    return encode
 
 
 def piece_lengths(tokens: int, context: int = CONTEXT) -> list[int]:
