@@ -87,6 +87,24 @@ def staging_writer(staging_dir: str, rejects_dir: str):
     return write
 
 
+def stage_batches(feed_rows: DataFrame, staging_dir: str, rejects_dir: str) -> None:
+    """Stage feed rows that name their ``batch_id``, many batches at once, into new folders.
+
+    Leaves what ``staging_writer`` leaves when it is called for each batch.
+    """
+    decoded = decode_feed(feed_rows).persist()
+    try:
+        (decoded.where(~F.col("is_valid")).select("seq", "feed", "value", "reason", "batch_id")
+         .write.partitionBy("batch_id").parquet(rejects_dir))
+        best = F.max_by(F.struct("collection", "seq", "feed"), "seq").alias("m")
+        latest = decoded.where("is_valid").groupBy("batch_id", "user_id").agg(best).select("batch_id", "user_id", "m.*")
+        latest.repartition("batch_id").write.partitionBy("batch_id").parquet(staging_dir)
+        (decoded.select(F.col("batch_id").cast("long")).distinct().withColumn("committed_at", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(f"{staging_dir}/_batches"))
+    finally:
+        decoded.unpersist()
+
+
 def start_ingest(streams: list[DataFrame], staging_dir: str, rejects_dir: str, checkpoint: str,
                  available_now: bool = True, query_name: str | None = None):
     """Start one streaming query that writes the union of ``streams`` into staging."""
