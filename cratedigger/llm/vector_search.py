@@ -9,6 +9,7 @@ inequality only rings that reach into that range are searched; all others are sk
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,9 @@ from cratedigger.llm.keys import reshuffled, stored
 from cratedigger.sources.tables import read_table
 
 CELL_ROWS = 2048
+# Queries are compared with cells in blocks of at most this many numbers.
+BLOCK_NUMBERS = 1 << 21
+RESULT = "query_id long, rank int, vec_id long, score long"
 CELL = "cell string, pivot int, near double, far double, longest double, ids binary, rows binary"
 
 
@@ -62,8 +66,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "embed
 
     Scores are inner products of the quantized vectors; they are exact below 2^53. Ties go to the
     smaller id. Vectors that are missing, empty or hold a missing or non-finite component take no
-    part, nor do rows without an id or with another number of components than the first pivot. Rows
-    that repeat an id are the same row. With fewer than ``k`` other rows all are returned.
+    part, nor do rows without an id. Vectors are compared with those of the same length only. Rows that
+    repeat an id are the same row. With fewer than ``k`` other rows all are returned.
 
     Of rows with equal vectors only the ``k + 1`` smallest ids can be in a result, so only those are
     indexed, and equal queries are searched once. Pivots are sampled; their number grows with the
@@ -72,15 +76,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "embed
     """
     rows = stored(vectors.select(F.col(vec_id).cast("long").alias("id"), quantized(F.col(vector), scale).alias("v"),
                                  F.coalesce(is_query, F.lit(False)).alias("asks")).where("id is not null and v is not null"), "vectors")
+    lengths = [r[0] for r in rows.select(F.size("v")).distinct().collect()]
+    found = [_top_k(rows.where(F.size("v") == length), length, k, cell_rows) for length in lengths]
+    return reduce(DataFrame.unionByName, found) if found else rows.sparkSession.createDataFrame([], RESULT)
+
+
+def _top_k(rows: DataFrame, width: int, k: int, cell_rows: int) -> DataFrame:
+    """``top_k`` of quantized vectors ``v`` that all have ``width`` components."""
     first = Window.partitionBy("v", "asks").orderBy("id")
     indexed = rows.distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
     n_pivots = int(np.ceil(np.sqrt(max(1, rows.count()))))
     sample = rows.select("v").distinct().orderBy(F.xxhash64("v")).limit(n_pivots).toPandas()["v"]
-    result = "query_id long, rank int, vec_id long, score long"
-    if sample.empty:
-        return vectors.sparkSession.createDataFrame([], result)
-    width = len(sample.iloc[0])
-    pivots = _matrix(sample[sample.map(len) == width])
+    pivots = _matrix(sample)
 
     def to_pivot(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -108,7 +115,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "embed
         if held is not None and len(held):
             yield pd.DataFrame([cell(ring) for _, ring in held.groupby("pivot")])
 
-    placed = (indexed.where(F.size("v") == width).select("id", "v")
+    placed = (indexed.select("id", "v")
               .mapInPandas(to_pivot, "id long, v array<long>, pivot int, distance double"))
     cells = stored(placed.repartition("pivot").sortWithinPartitions("pivot", "distance", "id").mapInPandas(cut, CELL), "rings")
     rings = cells.select("cell", "pivot", "near", "far", "longest").toPandas()
@@ -131,9 +138,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "embed
         """Deal queries to the ring they lie in, or to every ring that may still hold a better vector."""
         def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             names = rings["cell"].to_numpy()
-            for batch in batches:
-                if not len(batch):
-                    continue
+            step = max(1, BLOCK_NUMBERS // max(1, len(names)))
+            for batch in (whole.iloc[at:at + step] for whole in batches for at in range(0, len(whole), step)):
                 v = _matrix(batch["v"])
                 if bounded:
                     q, c = np.nonzero(_reachable(v, batch["floor"].to_numpy(), pivots, rings))
@@ -152,7 +158,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "embed
                 .select("ids", "rows", F.col("q.v").alias("asked"), F.col("q.query").alias("query"))
                 .mapInPandas(search, searched))
 
-    asking = rows.where(F.col("asks") & (F.size("v") == width))
+    asking = rows.where("asks")
     distinct = stored(asking.groupBy("v").agg(F.min("id").alias("query")), "queries")
     own = in_cells(distinct, bounded=False).groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("least"))
     floor = F.when(F.col("n") > k, F.col("least").cast("double")).otherwise(float("-inf"))

@@ -79,11 +79,12 @@ def test_top_k_against_all_pairs(spark, n, cell_rows):
     rows = [(i, (centers[i % 6] + rng.normal(size=8) * 0.05).tolist()) for i in range(n)]
     rows = [(i, rows[1][1] if i % 3 == 1 else v) for i, v in rows]  # a third of all vectors are equal
     bad = [(9000, None), (9005, []), (9010, [None] + [1.0] * 7), (9015, [float("nan")] * 8), (None, [1.0] * 8)]
-    frame = spark.createDataFrame(rows + bad, "vec_id long, embedding array<float>")
+    shorter = [(5000 + i, rng.normal(size=1 + i % 2).tolist()) for i in range(40 if n else 0)]
+    frame = spark.createDataFrame(rows + shorter + bad, "vec_id long, embedding array<float>")
     got = {}
     for r in top_k(frame, F.col("vec_id") % 5 == 0, cell_rows=cell_rows).orderBy("query_id", "rank").collect():
         assert r["rank"] == len(got.setdefault(r.query_id, [])) + 1
         got[r.query_id].append((r.vec_id, r.score))
-    q = {i: np.floor(np.array(v, np.float32).astype(float) * 256).astype(int) for i, v in rows}
-    expected = {a: sorted(((b, int(q[a] @ q[b])) for b in q if b != a), key=lambda x: (-x[1], x[0]))[:5] for a in q if a % 5 == 0}
+    q = {i: np.floor(np.array(v, np.float32).astype(float) * 256).astype(int) for i, v in rows + shorter}
+    expected = {a: sorted(((b, int(q[a] @ q[b])) for b in q if b != a and len(q[a]) == len(q[b])), key=lambda x: (-x[1], x[0]))[:5] for a in q if a % 5 == 0}
     assert got == expected
