@@ -27,7 +27,7 @@ from cratedigger.llm.keys import broadcast_if_counted_small, stored
 from cratedigger.sources.tables import read_table
 
 # Elements whose content is never text of the page.
-SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas",
+SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas",
           "audio", "video", "select", "textarea", "button", "datalist", "map"}
 # Elements and roles that frame a page.
 FRAME = {"nav", "footer", "aside", "form", "dialog", "menu", "fieldset"}
@@ -38,6 +38,9 @@ FOREIGN = ("ads?|advert\\w*|banner|sponsor\\w*|promo\\w*|related|recommend\\w*|s
            "discussion|cookies?|consent|gdpr|notices?|alerts?|popup|modal|newsletter|subscribe|subscription|signup|login")
 # Words that name the frame, but also stand in the class of a layout around everything ("with-sidebar").
 LAYOUT = "nav\\w*|menu\\w*|breadcrumbs?|header|masthead|topbar|footer|sidebar|widget\\w*|search|toolbar|pagination|copyright|legal"
+# Those of them that also name sections of an article. Many tools make a section's id from its heading.
+TOPICS = "related|recommend\\w*|social|sharing|discussion|notices?|alerts?"
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCK = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
@@ -56,7 +59,11 @@ def _words(names: str) -> re.Pattern:
     return re.compile(rf"(?:^|[-_\s])(?:{names})(?:$|[-_\s\d])", re.I)
 
 
-FOREIGN_WORDS, LAYOUT_WORDS = _words(FOREIGN), _words(LAYOUT)
+FOREIGN_WORDS, LAYOUT_WORDS, TOPIC_WORDS = _words(FOREIGN), _words(LAYOUT), _words(TOPICS)
+
+
+def _token(*parts: str) -> int:
+    return xxhash.xxh64_intdigest("\n".join(parts)) - (1 << 63)
 
 
 @dataclass(eq=False)
@@ -64,7 +71,7 @@ class Place:
     """Where text stands: the tags around it, and what they say about it."""
 
     tag: str = ""
-    path: str = ""
+    path: int = 0  # identifies the tags from the root to here
     around: Place | None = None
     silent: bool = False
     framed: bool = False  # by a tag or role, here or further out
@@ -72,6 +79,9 @@ class Place:
     arranged: bool = False  # the element itself is a header or has a layout word
     in_article: bool = False
     names_around: int = 0  # named elements from here outwards
+    topic: bool = False  # a section whose id may come from its heading
+    heading: bool = False  # a heading, or inside one
+    prose: bool = False  # has a paragraph of its own
     foreign: bool = False
     layout: bool = False
     main: bool = False
@@ -83,16 +93,20 @@ class Place:
         outer = tag not in ("html", "body")
         # Blog systems write categories, tags and the page's number into the class of these elements.
         own_article = tag in MAIN and not self.in_article
-        named = outer and not own_article and bool(FOREIGN_WORDS.search(names))
+        named = outer and not own_article and tag not in HEADINGS and bool(FOREIGN_WORDS.search(names))
+        topic = (named and tag == "section" and not FOREIGN_WORDS.search(attrs.get("class", ""))
+                 and not FOREIGN_WORDS.search(TOPIC_WORDS.sub(" ", attrs["id"])))
+        self.prose |= tag == "p"
         return Place(
-            tag, f"{self.path}/{tag}.{names if outer and not own_article else ''}", self, self.silent or tag in SILENT or hidden,
+            tag, _token(str(self.path), tag, names if outer and not own_article else ""), self, self.silent or tag in SILENT or hidden,
             self.framed or outer and (tag in FRAME or attrs.get("role", "").lower() in FRAME_ROLES), named,
-            outer and (tag == "header" or bool(LAYOUT_WORDS.search(names))), self.in_article or tag == "article", self.names_around + named)
+            outer and tag not in HEADINGS and (tag == "header" or bool(LAYOUT_WORDS.search(names))), self.in_article or tag == "article",
+            self.names_around + named, topic, self.heading or tag in HEADINGS)
 
     def judge(self, wrappers: set[Place]) -> None:
         """Set ``foreign``, ``layout`` and ``main`` from the element around; names of ``wrappers`` say nothing."""
         out = self.around
-        self.foreign = out.foreign or self.framed or self.named and self not in wrappers
+        self.foreign = out.foreign or self.framed or self.named and self not in wrappers and not (self.topic and self.prose and out.main)
         self.main = out.main or self.tag in MAIN and not out.foreign
         self.layout = not self.main and (out.layout or self.arranged)
 
@@ -123,9 +137,10 @@ class PageReader(HTMLParser):
             least = min((p.names_around for p in marks), default=0)
             if not least:
                 continue
-            held, named = {p for p in marks if p.names_around == least}, set()
+            held, named, passed = {p for p in marks if p.names_around == least}, set(), set()
             for place in list(held):
-                while place := place.around:
+                while (place := place.around) and place not in passed:
+                    passed.add(place)
                     if place.named:
                         named.add(place)
             for place in self.places:
@@ -178,10 +193,6 @@ class PageReader(HTMLParser):
         return [(text, place) for text, place in self.blocks if not (place.foreign or place.layout)]
 
 
-def _token(*parts: str) -> int:
-    return xxhash.xxh64_intdigest("\n".join(parts)) - (1 << 63)
-
-
 def page_tokens(html: str | None) -> tuple[int, Counter]:
     """A key of the page's text, and how often each (token, part that holds it, words) occurs outside the frame.
 
@@ -189,19 +200,20 @@ def page_tokens(html: str | None) -> tuple[int, Counter]:
     """
     page = PageReader(html)
     slots = page.slots()
-    tags = [(_token(p.path), 0, 0) for p in page.places if not (p.foreign or p.layout)]
-    texts = [(_token(p.path, text), _token(p.around.path if p.around else ""), text.count(" ") + 1) for text, p in slots]
+    tags = [(p.path, 0, 0) for p in page.places if not (p.foreign or p.layout)]
+    texts = [(_token(str(p.path), text), p.around.path if p.around else 0, text.count(" ") + 1) for text, p in slots]
     return _token(*([text for text, p in slots if p.main] or [html or ""])), Counter(tags + texts)
 
 
 def page_text(html: str | None, template: set[int]) -> str:
     """The page's main text, blocks in order with an empty line between them.
 
-    A marked main part in which everything is repeated is a repeated article, and is kept.
+    Headings that many of a site's articles share ("Ingredients") are no template. A marked main part in
+    which everything is repeated is a repeated article, and is kept.
     """
     slots = PageReader(html).slots()
     marked = [(text, place) for text, place in slots if place.main]
-    own = [text for text, place in marked or slots if _token(place.path, text) not in template]
+    own = [text for text, place in marked or slots if place.main and place.heading or _token(str(place.path), text) not in template]
     return "\n\n".join(own or [text for text, _ in marked])
 
 
@@ -222,7 +234,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
             .mapInPandas(tokens, "host string, page long, token long, around long, words long, n long").distinct())
     vectors = stored(seen.groupBy("host", "token", "around", "words").agg(
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages")), "page-tokens")
-    root = vectors.where(F.col("token") == _token("")).select("host", F.col("pages").alias("all_pages"))
+    root = vectors.where(F.col("token") == Place().path).select("host", F.col("pages").alias("all_pages"))
     frequent = (vectors.join(root, "host").where(
         F.col("pages") >= F.greatest(F.lit(TEMPLATE_PAGES), TEMPLATE_SHARE * F.col("all_pages"))))
     classes = (frequent.groupBy("host", "vector", "pages").agg(F.sum(F.greatest("words", F.lit(1))).alias("size"))

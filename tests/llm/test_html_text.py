@@ -56,3 +56,27 @@ def test_template_of_a_site_without_marked_articles(spark):
     assert [out[i] for i in range(30, 34)] == ["", "", "", "just text"] and len(out[34]) == 249_999
     empty = spark.createDataFrame([], "url string, html string")
     assert extract_main_text(empty).columns == ["url", "html", "text"] and extract_main_text(empty).count() == 0
+
+
+def test_sections_and_headings_of_articles_stay():
+    section = '<section id="{}"><h2 id="Social_structure">{}</h2><p>Prose</p></section>'
+    page = "<article><h1>T</h1>" + "".join(section.format(i, i) for i in ("discussion", "related-work", "results")) + (
+        '<section id="comments"><h2>Comments</h2><p>Nice</p></section><section id="related"><h2>Related</h2><a>Other</a></section>'
+        '<p>So <math><mi>a</mi><mo>=</mo><mn>1</mn><annotation>a=1</annotation></math></p></article>')
+    assert page_text(page, set()).split("\n\n") == ["T", "discussion", "Prose", "related-work", "Prose", "results", "Prose", "So a=1"]
+
+
+def test_headings_shared_by_the_articles_of_a_site(spark):
+    page = "<article><h1>Cake {0}</h1><h2>Ingredients</h2><p>Egg {0}</p><h2>Method</h2><p>Bake {0}</p><p>Read our terms of use</p></article>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(6)]
+    out = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in out} == {f"Cake {i}\n\nIngredients\n\nEgg {i}\n\nMethod\n\nBake {i}" for i in range(6)}
+
+
+@pytest.mark.parametrize("tag", ["div", "b", "article", 'p class="comments"'])
+def test_a_hundred_thousand_unclosed_tags(tag):
+    import tracemalloc
+    tracemalloc.start()
+    text = page_text(f"<{tag}>" * 100_000 + "deep", set())
+    assert text == ("" if "comments" in tag else "deep") and tracemalloc.get_traced_memory()[1] < 300e6
+    tracemalloc.stop()
