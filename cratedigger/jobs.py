@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cratedigger.plans import catalog, cycle, feeds, ingest, recommend, reports, service, strategies, users
+from cratedigger.plans import catalog, cycle, feeds, ingest, recommend, reports, service, similar, strategies, users
 
 JOBS = {
     "release_dump_parse": catalog.release_dump_parse,
@@ -73,6 +73,7 @@ JOBS = {
     "strategy_backtest": strategies.strategy_backtest,
     "friend_chain_lengths": strategies.friend_chain_lengths,
     "recommend_unique_friends": strategies.recommend_unique_friends,
+    "similar_collections": similar.similar_collections,
 }
 
 RESULT_SQL = {
@@ -125,4 +126,5 @@ RESULT_SQL = {
     "hourly_refresh_cycle": cycle.HOURLY_REFRESH_CYCLE_SQL,
     "staged_score_changes": feeds.STAGED_SCORE_CHANGES_SQL,
     "strategy_backtest": strategies.STRATEGY_BACKTEST_SQL,
+    "similar_collections": similar.SIMILAR_COLLECTIONS_SQL,
 }
