@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cratedigger.plans import catalog, cycle, feeds, ingest, recommend, reports, service, similar, strategies, users
+from cratedigger.plans import catalog, cycle, feeds, ingest, recommend, reports, service, similar, strategies, unique_releases, users
 
 JOBS = {
     "release_dump_parse": catalog.release_dump_parse,
@@ -74,6 +74,7 @@ JOBS = {
     "friend_chain_lengths": strategies.friend_chain_lengths,
     "recommend_unique_friends": strategies.recommend_unique_friends,
     "similar_collections": similar.similar_collections,
+    "recommend_unique_releases": unique_releases.recommend_unique_releases,
 }
 
 RESULT_SQL = {
