@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from cratedigger.plans import catalog, cycle, feeds, ingest, recommend, reports, service, similar, strategies, unique_releases, users
+from cratedigger.plans import (
+    activity, catalog, cycle, erasure, explain_scores, feeds, friend_changes, ingest, recommend, reports, service, similar, strategies,
+    unique_releases, users,
+)
 
 JOBS = {
     "release_dump_parse": catalog.release_dump_parse,
@@ -75,6 +78,10 @@ JOBS = {
     "recommend_unique_friends": strategies.recommend_unique_friends,
     "similar_collections": similar.similar_collections,
     "recommend_unique_releases": unique_releases.recommend_unique_releases,
+    "nearest_friend_changes": friend_changes.nearest_friend_changes,
+    "erase_users": erasure.erase_users,
+    "active_users_by_span": activity.active_users_by_span,
+    "explain_user_scores": explain_scores.explain_user_scores,
 }
 
 RESULT_SQL = {
@@ -128,4 +135,7 @@ RESULT_SQL = {
     "staged_score_changes": feeds.STAGED_SCORE_CHANGES_SQL,
     "strategy_backtest": strategies.STRATEGY_BACKTEST_SQL,
     "similar_collections": similar.SIMILAR_COLLECTIONS_SQL,
+    "nearest_friend_changes": friend_changes.NEAREST_FRIEND_CHANGES_SQL,
+    "erase_users": erasure.ERASE_USERS_SQL,
+    "explain_user_scores": explain_scores.EXPLAIN_USER_SCORES_SQL,
 }
