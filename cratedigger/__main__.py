@@ -1,13 +1,14 @@
 """Command line.
 
     python -m cratedigger JOB --tables DIR [--master M] [--checkpoint-dir DIR] [--out DIR]
+    python -m cratedigger bootstrap --dump PATH --tables DIR --service DIR [--checkpoint-dir DIR]
     python -m cratedigger ingest --collection-landing DIR --activity-landing DIR --work DIR [--max-files N]
     python -m cratedigger catalog --dump PATH --catalog DIR [--base-releases PATH]
     python -m cratedigger cycle --users DIR --base-users PATH --staging DIR --catalog DIR
 
 ``JOB`` runs one job over a folder of Parquet tables and shows (or writes) its result; jobs write
 below the session's ``spark.checkpoint.dir`` (``--checkpoint-dir`` sets it when the session has
-none). ``ingest`` is the long-running consumer: it streams both landing folders into the staging
+none). ``bootstrap`` sets the service up in a new folder from a dump and the feed tables. ``ingest`` is the long-running consumer: it streams both landing folders into the staging
 change log in one-second micro-batches until stopped. ``catalog`` merges a dump (an XML file, or a Parquet
 table of elements) into the lasting catalog. ``cycle`` is the scheduled refresh: it folds
 the complete staged batches into a new version of the user snapshot table and fills suggestions.
@@ -43,13 +44,28 @@ def run_ingest(args) -> None:
     query.awaitTermination()
 
 
+def read_dump(spark, path: str):
+    """A dump as one element per row, from an XML file or a Parquet table."""
+    from cratedigger.sources.xml_dump import read_dump_file
+    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_dump_file(spark, path)
+
+
+def run_bootstrap(args) -> None:
+    from cratedigger.plans.service import bootstrap
+    from cratedigger.sources.feeds import read_feeds
+    spark = build_session("cratedigger-bootstrap", args.master)
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    view = bootstrap(spark, read_dump(spark, args.dump), read_feeds(spark, args.tables), args.service)
+    print(f"{view.count()} users, catalog and staging in {args.service}")
+
+
 def run_catalog(args) -> None:
     from cratedigger.plans.catalog import load_catalog
-    from cratedigger.sources.xml_dump import read_dump_file
     spark = build_session("cratedigger-catalog", args.master)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    dump = spark.read.parquet(args.dump) if args.dump.rstrip("/").endswith(".parquet") else read_dump_file(spark, args.dump)
+    dump = read_dump(spark, args.dump)
     base = spark.read.parquet(args.base_releases) if args.base_releases else None
     out = load_catalog(spark, dump, args.catalog, base)
     print(f"catalog at {out['releases_scored']}, rejected entries at {out['rejects']}")
@@ -76,6 +92,14 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--max-files", type=int, default=1)
         p.add_argument("--master")
         return run_ingest(p.parse_args(argv[1:]))
+    if argv and argv[0] == "bootstrap":
+        p = argparse.ArgumentParser(prog="cratedigger bootstrap")
+        p.add_argument("--dump", required=True)
+        p.add_argument("--tables", required=True)
+        p.add_argument("--service", required=True)
+        p.add_argument("--checkpoint-dir")
+        p.add_argument("--master")
+        return run_bootstrap(p.parse_args(argv[1:]))
     if argv and argv[0] == "catalog":
         p = argparse.ArgumentParser(prog="cratedigger catalog")
         p.add_argument("--dump", required=True)

@@ -61,7 +61,8 @@ def _inner(elements: Column, field: str) -> Column:
 
 
 def parse_entries(dump: DataFrame, xml_col: str = "release_xml") -> DataFrame:
-    """Parse every dump entry; adds ``x`` (the parsed struct), ``names``, ``well_formed`` and ``release_id``.
+    """Parse every dump entry; adds ``x`` (the parsed struct), ``artist_names`` (a list for each artist),
+    ``names`` (all of them), ``well_formed`` and ``release_id``.
 
     ``release_id`` is NULL unless the id attribute holds an integer.
     """
@@ -75,7 +76,8 @@ def parse_entries(dump: DataFrame, xml_col: str = "release_xml") -> DataFrame:
     release_id = F.when(well_formed & raw_id.rlike(_INTEGER), F.expr("try_cast(x._id AS BIGINT)"))
     artists = _inner(F.get(F.col("_w.release"), 0)["artists"], "artist")
     return (parsed.withColumn("well_formed", F.coalesce(well_formed, F.lit(False)))
-            .withColumn("release_id", release_id).withColumn("names", _inner(artists, "name")).drop("_w"))
+            .withColumns({"release_id": release_id, "names": _inner(artists, "name"), "artist_names": F.transform(artists, lambda a: a["name"])})
+            .drop("_w"))
 
 
 def flat_release_columns() -> list[Column]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cratedigger.plans import (
-    activity, catalog, cycle, erasure, explain_scores, feeds, friend_changes, ingest, recommend, reports, service, similar, strategies,
+    activity, catalog, cycle, erasure, explain_scores, feeds, friend_changes, history, ingest, recommend, reports, service, similar, strategies,
     unique_releases, users,
 )
 
@@ -79,6 +79,7 @@ JOBS = {
     "similar_collections": similar.similar_collections,
     "recommend_unique_releases": unique_releases.recommend_unique_releases,
     "nearest_friend_changes": friend_changes.nearest_friend_changes,
+    "collection_history": history.collection_history,
     "erase_users": erasure.erase_users,
     "active_users_by_span": activity.active_users_by_span,
     "explain_user_scores": explain_scores.explain_user_scores,
@@ -136,6 +137,7 @@ RESULT_SQL = {
     "strategy_backtest": strategies.STRATEGY_BACKTEST_SQL,
     "similar_collections": similar.SIMILAR_COLLECTIONS_SQL,
     "nearest_friend_changes": friend_changes.NEAREST_FRIEND_CHANGES_SQL,
+    "collection_history": history.COLLECTION_HISTORY_SQL,
     "erase_users": erasure.ERASE_USERS_SQL,
     "explain_user_scores": explain_scores.EXPLAIN_USER_SCORES_SQL,
 }

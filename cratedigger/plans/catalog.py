@@ -128,11 +128,17 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"',
 
 
 def dump_csv_rows(dump: DataFrame) -> DataFrame:
-    """Every accepted entry (repeated ids kept) with nested artists and genres as JSON text."""
+    """Every accepted entry (repeated ids kept) with nested artists and genres as JSON text.
+
+    Each name of an artist element that has several becomes an entry of its own.
+    """
     from cratedigger.functions.release_xml import clean_text
     parsed = parse_entries(dump).where(F.col("release_id").isNotNull())
+    entries = F.flatten(F.transform("artist_names", lambda names: F.transform(
+        F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(None).cast("string"))), lambda n: F.struct(n.alias("name")))))
+    artists = F.when(F.col("x.artists").isNotNull(), F.struct(F.when(F.size(entries) > 0, entries).alias("artist")))
     return parsed.select(F.col("release_id").alias("_id"), clean_text(F.col("x.title")).alias("title"),
-                         F.to_json("x.artists").alias("artists"), F.to_json("x.genres").alias("genres"))
+                         F.to_json(artists).alias("artists"), F.to_json("x.genres").alias("genres"))
 
 
 def dump_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from cratedigger.plans.users import enrich_users
 from cratedigger.session import checkpointed, new_run_dir
 from cratedigger.sources.feeds import read_feeds
 from cratedigger.sources.tables import read_table, write_snapshot
+from cratedigger.sources.xml_dump import read_dump_file
 
 
 def roll_out_catalog(users: DataFrame, releases: DataFrame) -> DataFrame:
@@ -66,7 +67,10 @@ def bootstrap(spark: SparkSession, dump: DataFrame, messages: DataFrame, service
     return spark.read.parquet(view["path"])
 
 
-def service_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set the whole service up from the dump and both feeds; returns the front-end users."""
-    return bootstrap(spark, read_table(spark, tables_dir, "release_dump"), read_feeds(spark, tables_dir),
-                     new_run_dir(spark, "service_bootstrap"))
+def service_bootstrap(spark: SparkSession, tables_dir: str, dump_file: str | None = None) -> DataFrame:
+    """Set the whole service up from the dump and both feeds; returns the front-end users.
+
+    The dump is the table of elements, or the XML file ``dump_file`` if one is given.
+    """
+    dump = read_dump_file(spark, dump_file) if dump_file else read_table(spark, tables_dir, "release_dump")
+    return bootstrap(spark, dump, read_feeds(spark, tables_dir), new_run_dir(spark, "service_bootstrap"))

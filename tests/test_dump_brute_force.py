@@ -1,12 +1,13 @@
 """The catalog-dump jobs against an independent parse with Python's standard XML parser."""
 
+import json
 import re
 import xml.etree.ElementTree as ET
 
 import pandas as pd
 import pytest
 
-from cratedigger.plans.catalog import catalog_dump_merge, dump_catalog_diff, release_dump_parse, release_dump_rejects
+from cratedigger.plans.catalog import catalog_dump_merge, dump_catalog_diff, dump_csv_rows, release_dump_parse, release_dump_rejects
 from tests.conftest import tables
 
 
@@ -71,3 +72,21 @@ def test_csv_export_reads_back_the_same_rows(spark):
     back = dump_csv_export(spark, folder)
     rows = dump_csv_rows(spark.read.parquet(f"{folder}/release_dump.parquet"))
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_export_keeps_every_name(spark):
+    """Against the standard XML parser, with a made-up release whose artist element has two names."""
+    two = "<release id='7'><artists><artist><name>A</name><name>B &amp; C</name></artist><artist><name>D</name></artist></artists></release>"
+    rows = [(r.entry_no, r.release_xml) for r in spark.read.parquet(tables("sf0.001") + "/release_dump.parquet").collect()] + [(-1, two)]
+    out = dump_csv_rows(spark.createDataFrame(rows, "entry_no long, release_xml string")).collect()
+    want = []
+    for _, xml in rows:
+        try:
+            root = ET.fromstring(xml.strip())
+        except ET.ParseError:
+            continue
+        if re.fullmatch(r"\s*[+-]?[0-9]+\s*", root.get("id") or ""):
+            names = [name.text for name in root.findall("artists/artist/name")]
+            want.append((int(root.get("id")), names if root.find("artists") is not None else None))
+    got = [(r._id, None if r.artists is None else [a.get("name") for a in json.loads(r.artists).get("artist", [])]) for r in out]
+    assert sorted(got, key=repr) == sorted(want, key=repr) and (7, ["A", "B & C", "D"]) in got

@@ -55,3 +55,17 @@ def test_bootstrap_builds_users_from_messages(spark):
     got = service_bootstrap(spark, folder)
     assert {r.user_id: r.collection for r in got.select("user_id", "collection").collect()} == staged
     assert got.where(F.col("recommended_user").isNotNull()).count() > 0
+
+
+def test_bootstrap_from_an_xml_file(spark, tmp_path):
+    folder = tables("sf0.001")
+    texts = [r.release_xml for r in read_table(spark, folder, "release_dump").orderBy("entry_no").collect()]
+    whole = [t for t in texts if t.rstrip().endswith("</release>")]
+    (tmp_path / "dump.xml").write_text('<?xml version="1.0"?>\n<releases>\n' + "\n".join(whole) + "\n</releases>\n")
+    table = spark.createDataFrame(list(enumerate(whole)), "entry_no long, release_xml string")
+    table.write.parquet(f"{tmp_path}/tables/release_dump.parquet")
+    for feed in ("collection_msgs", "activity_msgs"):
+        read_table(spark, folder, feed).write.parquet(f"{tmp_path}/tables/{feed}.parquet")
+    a = service_bootstrap(spark, f"{tmp_path}/tables", dump_file=str(tmp_path / "dump.xml"))
+    b = service_bootstrap(spark, f"{tmp_path}/tables")
+    assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
