@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedigger.llm.decontaminate import benchmark_hits
+from cratedigger.llm.decontaminate import WINDOW_WORDS, benchmark_hits, word_hashes
 from cratedigger.llm.keys import row_key, stored
 from cratedigger.llm.language import UNKNOWN, fit_language_model, identify_languages
 from cratedigger.llm.line_dedup import drop_repeated_lines
@@ -41,8 +41,12 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a passage of the benchmark."""
-    hits = benchmark_hits(docs, read_table(spark, tables_dir, "benchmark")).where("n_hit > 0").select(F.col("doc").alias("hit"))
+    """Drop documents that contain a passage of the benchmark: ten words in a row of one item.
+
+    Shorter items, such as a one-word answer, stand in too many clean documents to tell anything.
+    """
+    items = read_table(spark, tables_dir, "benchmark").where(F.size(word_hashes(F.col("text"))) >= WINDOW_WORDS)
+    hits = benchmark_hits(docs, items).where("n_hit > 0").select(F.col("doc").alias("hit"))
     rows = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"))
     return rows.join(hits, F.col("key") == F.col("hit"), "left_anti").select("row.*")
 
