@@ -38,3 +38,10 @@ def test_documents_without_any_language_label_stay(spark, label):
 def test_run(spark):
     out = corpus_pipeline.run(spark, tables("sf0.001"))
     assert out.count() > 0 and {"doc_id", "ids", "length"} <= set(out.columns)
+
+
+def test_short_benchmark_items_drop_nothing(spark, tmp_path):
+    long_item = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([("1", "Paris"), ("2", long_item), ("3", None)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "I love Paris"), (2, f"so {long_item} go"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()} == {1, 3}
