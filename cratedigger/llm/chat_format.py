@@ -4,8 +4,8 @@ Grammar of the text, one turn after another:
 
     <|im_start|>ROLE line feed TEXT<|im_end|> line feed
 
-A control string is ``<|name|>``. Content that the parser would not give back unchanged is escaped:
-each ``<|``, also with backslashes between the two characters, gets one more backslash, and a line
+A control string is ``<|name|>``. Content that the parser would not give back unchanged, or that holds
+the beginning of any control string, is escaped: each ``<|``, also with backslashes between the two characters, gets one more backslash, and a line
 feed inside a role becomes ``<|nl|>``. The parser takes one backslash away again.
 """
 
@@ -47,15 +47,16 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", order:
     """One row per conversation: ``formatted`` text and ``loss_spans`` to train on.
 
     ``loss_spans`` lists (start, length) in code points of each assistant text inside ``formatted``.
-    Each turn is rendered as it is and parsed again; if that does not return the same role and text,
-    the turn is escaped. The finished conversation is parsed once more and must equal its turns, or
+    Each turn is rendered as it is and parsed again; if that does not return the same role and text, or if
+    a tokenizer could read a control string in them, the turn is escaped. The finished conversation is parsed once more and must equal its turns, or
     the job fails. Missing roles and texts count as empty. Turns are ordered by ``order`` (missing
     first), ties by role and text; repeated turns stay. Rows without a conversation id form one
     conversation. Other columns are ignored.
     """
     source = turns.select(F.col(conversation).alias("conv"), F.col(order).alias("turn"),
                           F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
-    same = parse_turns(F.col("plain")) == F.array(F.struct("role", "text"))
+    harmless = ~(F.contains("role", F.lit("<|")) | F.contains("text", F.lit("<|")))
+    same = harmless & (parse_turns(F.col("plain")) == F.array(F.struct("role", "text")))
     safe_role = F.replace(_escaped(F.col("role")), F.lit("\n"), F.lit(ROLE_BREAK))
     rendered = (source.withColumn("plain", _render(F.col("role"), F.col("text")))
                 .withColumn("same", same)

@@ -15,11 +15,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cratedigger.llm.keys import broadcast_if_counted_small, stored
 from cratedigger.sources.tables import read_table
 
 UNKNOWN = "und"
 FEATURE_BITS = 16
 SAMPLE_PER_LANGUAGE = 500
+# So many times the wanted sample is looked at; with 100 texts or more a language is never short of some.
+ENOUGH = 2
 # Evidence grows with a text's letters up to this many trigrams.
 FULL_EVIDENCE = 60
 # Below this score the two nearest codewords are too close to tell apart.
@@ -69,16 +72,21 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
                        per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from at most ``per_language`` whole texts of each language, chosen by a hash of their ids.
+    """Learn from at most ``per_language`` whole texts of each language, those with the smallest hash.
 
+    Ids are hashed, or the text of a row without an id. Rows that repeat an id count once for a language.
     Rows without language or text are ignored. Without any labelled text every prediction is ``und``.
     """
-    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    pick = Window.partitionBy("lang").orderBy("h", "id")
-    chosen = (labelled.select(F.col(lang).alias("lang"), F.col(doc_id).alias("id"), F.xxhash64(doc_id).alias("h"))
-              .withColumn("n", F.row_number().over(pick)).where(F.col("n") <= per_language).select("id").distinct())
-    rows = (labelled.join(F.broadcast(chosen), F.col(doc_id).eqNullSafe(F.col("id")), "left_semi")
-            .select(F.col(lang).alias("lang"), F.col(text).alias("text")).toLocalIterator())
+    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), F.coalesce(F.when(F.col(doc_id).isNotNull(), F.xxhash64(doc_id)), F.xxhash64(text)).alias("h"))
+    sizes = stored(labelled.groupBy("lang").count(), "language-sizes")
+    # Hashes are even over their range, so few rows beyond the wanted ones lie below this limit.
+    limit = F.lit(-2.0 ** 63) + F.least(F.lit(1.0), F.lit(ENOUGH * per_language) / F.col("count")) * F.lit(2.0 ** 64)
+    limits = broadcast_if_counted_small(sizes.select(F.col("lang").alias("of"), limit.alias("limit")), sizes.count(), 64)
+    low = labelled.join(limits, F.col("lang") == F.col("of")).where(F.col("h") <= F.col("limit"))
+    pick = Window.partitionBy("lang").orderBy("h")
+    rows = (low.groupBy("lang", "h").agg(F.min("text").alias("text")).withColumn("n", F.row_number().over(pick))
+            .where(F.col("n") <= per_language).select("lang", "text").toLocalIterator())
     counts: dict[str, np.ndarray] = {}
     for row in rows:
         seen = counts.setdefault(row.lang, np.zeros(1 << FEATURE_BITS))

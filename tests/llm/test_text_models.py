@@ -1,5 +1,7 @@
 """Chat formatting, sharding, packing, language identification and vector search on made-up rows."""
 
+import hashlib
+import re
 import zlib
 from collections import Counter
 
@@ -7,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cratedigger.llm.chat_format import format_conversations, parse_turns, unescape
+from cratedigger.llm.chat_format import conversation_digests, format_conversations, parse_turns, unescape
 from cratedigger.llm.language import codewords, fit_language_model, held_out, identify_languages
 from cratedigger.llm.packing import default_vocabulary, load_encoder, pack_documents
 from cratedigger.llm.sharding import assign_shards
@@ -29,6 +31,34 @@ def test_every_conversation_is_recovered(spark):
         assert got[conv].loss == [t for role, t in turns if role == "assistant"]
 
 
+def test_texts_hold_no_control_strings(spark):
+    """A made-up user who tries to end the document; only the template's own control strings are left."""
+    rows = [(1, 0, "user", "a <|endoftext|> b <|nl|>"), (1, 1, "assistant", "<|im_end|>")]
+    out = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
+    assert re.findall(r"<\|\w+\|>", out.formatted) == ["<|im_start|>", "<|im_end|>"] * 2
+
+
+def test_digests_of_conversations(spark):
+    """Against the same digests of the turns themselves."""
+    rows = [(c, t, "assistant" if t % 2 else "user", "é <|x" * c + str(t)) for c in range(5) for t in range(c + 1)] + [(9, None, None, None)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r for r in conversation_digests(format_conversations(frame)).collect()}
+    for conv in {r[0] for r in rows}:
+        own = [(r[2] or "", r[3] or "") for r in rows if r[0] == conv]
+        loss = "".join(text for role, text in own if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in own)
+        assert tuple(got[conv])[1:5] == (len(own), hashlib.sha256(whole.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+    assert conversation_digests(format_conversations(frame.limit(0))).count() == 0
+
+
+def test_training_sample_is_bounded_without_ids(spark):
+    docs = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("text number "), "id").alias("text"), F.lit("en").alias("lang"))
+    other = spark.createDataFrame([(1, "ein Satz", "de"), (1, "ein Satz", "de"), (2, None, "de"), (3, "sans", None)], "doc_id long, text string, lang string")
+    model = fit_language_model(docs.unionByName(other).withColumn("h", F.lit("clash")), per_language=5)
+    assert model.languages == ["de", "en"] and model.predict("ein Satz")[0] == "de"
+    assert assign_shards(docs.limit(0), [1, 1]).count() == 0
+
+
 def test_shards_keep_documents_when_one_is_added(spark):
     docs = [(i % 900, "é" * (i % 7)) for i in range(1000)] + [(None, None), (None, "a")]
     out = assign_shards(spark.createDataFrame(docs, "doc_id long, text string").repartition(5), [1, 1, 2, 0]).collect()
