@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cratedigger.plans import (
-    activity, catalog, cycle, erasure, explain_scores, feeds, friend_changes, history, ingest, recommend, reports, service, similar, strategies,
+    activity, catalog, change_cycle, cycle, erasure, explain_scores, feeds, friend_changes, history, ingest, recommend, reports, service, similar, strategies,
     unique_releases, users,
 )
 
@@ -61,6 +61,7 @@ JOBS = {
     "feed_redeliveries": feeds.feed_redeliveries,
     "staged_collection_delta": feeds.staged_collection_delta,
     "activity_toggle_ingest": feeds.activity_toggle_ingest,
+    "activity_toggle_stream": ingest.activity_toggle_stream,
     "collection_feed_ingest": ingest.collection_feed_ingest,
     "activity_feed_ingest": ingest.activity_feed_ingest,
     "merged_feed_ingest": ingest.merged_feed_ingest,
@@ -70,6 +71,7 @@ JOBS = {
     "incremental_rescore": cycle.incremental_rescore,
     "hourly_refresh_cycle": cycle.hourly_refresh_cycle,
     "refresh_cycles_repeated": cycle.refresh_cycles_repeated,
+    "refresh_from_changes": change_cycle.refresh_from_changes,
     "staged_score_changes": feeds.staged_score_changes,
     "catalog_rollout": service.catalog_rollout,
     "service_bootstrap": service.service_bootstrap,
@@ -126,6 +128,7 @@ RESULT_SQL = {
     "feed_redeliveries": feeds.FEED_REDELIVERIES_SQL,
     "staged_collection_delta": feeds.STAGED_COLLECTION_DELTA_SQL,
     "activity_toggle_ingest": feeds.ACTIVITY_TOGGLE_INGEST_SQL,
+    "activity_toggle_stream": feeds.ACTIVITY_TOGGLE_INGEST_SQL,
     "collection_feed_ingest": ingest.COLLECTION_FEED_INGEST_SQL,
     "activity_feed_ingest": ingest.ACTIVITY_FEED_INGEST_SQL,
     "merged_feed_ingest": ingest.MERGED_FEED_INGEST_SQL,
@@ -133,6 +136,7 @@ RESULT_SQL = {
     "feed_rate_per_minute": ingest.FEED_RATE_PER_MINUTE_SQL,
     "incremental_rescore": cycle.INCREMENTAL_RESCORE_SQL,
     "hourly_refresh_cycle": cycle.HOURLY_REFRESH_CYCLE_SQL,
+    "refresh_from_changes": change_cycle.REFRESH_FROM_CHANGES_SQL,
     "staged_score_changes": feeds.STAGED_SCORE_CHANGES_SQL,
     "strategy_backtest": strategies.STRATEGY_BACKTEST_SQL,
     "similar_collections": similar.SIMILAR_COLLECTIONS_SQL,
