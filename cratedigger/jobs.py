@@ -81,6 +81,7 @@ JOBS = {
     "similar_collections": similar.similar_collections,
     "recommend_unique_releases": unique_releases.recommend_unique_releases,
     "nearest_friend_changes": friend_changes.nearest_friend_changes,
+    "staged_user_neighbors": friend_changes.staged_user_neighbors,
     "collection_history": history.collection_history,
     "erase_users": erasure.erase_users,
     "active_users_by_span": activity.active_users_by_span,
@@ -141,6 +142,7 @@ RESULT_SQL = {
     "strategy_backtest": strategies.STRATEGY_BACKTEST_SQL,
     "similar_collections": similar.SIMILAR_COLLECTIONS_SQL,
     "nearest_friend_changes": friend_changes.NEAREST_FRIEND_CHANGES_SQL,
+    "staged_user_neighbors": friend_changes.STAGED_USER_NEIGHBORS_SQL,
     "collection_history": history.COLLECTION_HISTORY_SQL,
     "erase_users": erasure.ERASE_USERS_SQL,
     "explain_user_scores": explain_scores.EXPLAIN_USER_SCORES_SQL,
