@@ -40,7 +40,7 @@ def run_ingest(args) -> None:
     streams = [feed_stream(spark, args.collection_landing, COLLECTION, args.max_files),
                feed_stream(spark, args.activity_landing, ACTIVITY, args.max_files)]
     query = start_ingest(streams, f"{args.work}/staging", f"{args.work}/rejects", f"{args.work}/checkpoints/ingest",
-                         available_now=False, query_name="feed_ingest")
+                         available_now=False, query_name="feed_ingest", copies_within=args.copies_within)
     query.awaitTermination()
 
 
@@ -81,6 +81,18 @@ def run_scheduled_cycle(args) -> None:
     print(f"users snapshot version {out['version']} at {out['path']}, staged batches up to {out['consumed_batch']}")
 
 
+def run_refresh(args) -> None:
+    from cratedigger.plans.change_cycle import apply_staging, build
+    from cratedigger.sources.tables import latest_version, read_latest
+    spark = build_session("cratedigger-refresh", args.master)
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    if latest_version(spark, f"{args.kept}/waiting") is None:
+        build(spark.read.parquet(args.base_users), args.kept)
+    version = apply_staging(spark, args.kept, args.staging, read_latest(spark, f"{args.catalog}/releases_scored"))
+    print(f"version {version} of the tables in {args.kept}")
+
+
 def main(argv: list[str] | None = None) -> None:
     import sys
     argv = sys.argv[1:] if argv is None else argv
@@ -90,6 +102,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--activity-landing", required=True)
         p.add_argument("--work", required=True)
         p.add_argument("--max-files", type=int, default=1)
+        p.add_argument("--copies-within", help="drop repeated messages within this time, such as '1 hour'; fixed for a work folder")
         p.add_argument("--master")
         return run_ingest(p.parse_args(argv[1:]))
     if argv and argv[0] == "bootstrap":
@@ -117,6 +130,15 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--checkpoint-dir")
         p.add_argument("--master")
         return run_scheduled_cycle(p.parse_args(argv[1:]))
+    if argv and argv[0] == "refresh":
+        p = argparse.ArgumentParser(prog="cratedigger refresh")
+        p.add_argument("--kept", required=True)
+        p.add_argument("--base-users", required=True)
+        p.add_argument("--staging", required=True)
+        p.add_argument("--catalog", required=True)
+        p.add_argument("--checkpoint-dir")
+        p.add_argument("--master")
+        return run_refresh(p.parse_args(argv[1:]))
     p = argparse.ArgumentParser(prog="cratedigger")
     p.add_argument("job", choices=sorted(JOBS))
     p.add_argument("--tables", required=True)

@@ -105,12 +105,29 @@ def stage_batches(feed_rows: DataFrame, staging_dir: str, rejects_dir: str) -> N
         decoded.unpersist()
 
 
+def without_copies(stream: DataFrame, delay: str) -> DataFrame:
+    """Drop messages whose value the same feed delivered before, less than ``delay`` ago.
+
+    Without this, a late copy of an old message undoes the newer one that came in between. The delay counts
+    from arrival, so no message is ever too late, and Spark forgets a value when it is over: the state holds
+    one hash per message of that time. A user who returns to an earlier list within the delay looks like a
+    copy too, so keep it near the time in which producers and brokers repeat themselves. Of copies in one
+    micro-batch any can stay.
+    """
+    value = F.coalesce(F.sha2("value", 256), F.col("seq").cast("string"))
+    return (stream.withColumns({"_arrived": F.current_timestamp(), "_value": value}).withWatermark("_arrived", delay)
+            .dropDuplicatesWithinWatermark(["feed", "_value"]).drop("_arrived", "_value"))
+
+
 def start_ingest(streams: list[DataFrame], staging_dir: str, rejects_dir: str, checkpoint: str,
-                 available_now: bool = True, query_name: str | None = None):
-    """Start one streaming query that writes the union of ``streams`` into staging."""
+                 available_now: bool = True, query_name: str | None = None, copies_within: str | None = None):
+    """Start one streaming query that writes the union of ``streams`` into staging, without the copies
+    that arrive within ``copies_within`` (see ``without_copies``) if it is given."""
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)
+    if copies_within:
+        union = without_copies(union, copies_within)
     writer = (union.writeStream.foreachBatch(staging_writer(staging_dir, rejects_dir))
               .option("checkpointLocation", checkpoint))
     if query_name:

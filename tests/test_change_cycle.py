@@ -58,3 +58,24 @@ def test_a_lost_level_is_found_without_reading_the_others(spark, tmp_path, monke
     apply_changes(spark, folder, spark.createDataFrame([("u29", [1], 1)], "user_id STRING, collection ARRAY<BIGINT>, seq BIGINT"), masks)
     rock = 13 << 32
     assert seen == [[(rock + 30, rock + 30)]]
+
+
+def test_the_refresh_command_builds_its_tables_once(spark, tmp_path):
+    """Made-up users; the second run has no new batch to take in."""
+    import json
+
+    from cratedigger.__main__ import main
+    from cratedigger.plans.cycle import stage_messages
+    from cratedigger.sources.tables import write_snapshot
+    run = str(tmp_path)
+    releases = spark.createDataFrame([(i, "Rock") for i in range(9)], "release_id BIGINT, genre STRING")
+    write_snapshot(releases, f"{run}/catalog/releases_scored")
+    known = spark.createDataFrame([("a", [1, 2, 3]), ("b", [1])], "user_id STRING, collection ARRAY<BIGINT>")
+    (known.join(user_scores(known, release_masks(releases)), "user_id").withColumns(
+        {"recommended_release": F.lit(None).cast("long"), "recommended_user": F.lit(None).cast("string")}).write.parquet(f"{run}/base"))
+    message = (1, None, None, json.dumps({"0": "c", "1": [4, 5]}), "activity")
+    stage_messages(spark.createDataFrame([message], "seq BIGINT, sent_at TIMESTAMP, msg_key STRING, value STRING, feed STRING"), f"{run}/staging", f"{run}/rejects", 0)
+    for _ in range(2):
+        main(["refresh", "--kept", f"{run}/kept", "--base-users", f"{run}/base", "--staging", f"{run}/staging", "--catalog", f"{run}/catalog"])
+        friends = {r.user_id: (r.recommended_user, r.recommended_release) for r in read_users(spark, f"{run}/kept").collect()}
+        assert friends == {"a": (None, None), "b": ("a", 1), "c": ("a", 1)}
