@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from cratedigger.plans import (
     activity, catalog, change_cycle, cycle, erasure, explain_scores, feeds, friend_changes, history, ingest, recommend, reports, service, similar, strategies,
-    unique_releases, users,
+    suggestion_history, unique_releases, users,
 )
 
 JOBS = {
@@ -85,6 +85,7 @@ JOBS = {
     "collection_history": history.collection_history,
     "erase_users": erasure.erase_users,
     "active_users_by_span": activity.active_users_by_span,
+    "suggestions_over_cycles": suggestion_history.suggestions_over_cycles,
     "explain_user_scores": explain_scores.explain_user_scores,
 }
 
