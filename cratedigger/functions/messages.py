@@ -36,7 +36,7 @@ def decode_messages(df: DataFrame, value: str = "value") -> DataFrame:
     # The parser ignores text after a complete value. Such text breaks at least one of two wrappings.
     in_list = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(value), F.lit("}")))
-    parsed = df.withColumns({"_v": F.try_parse_json(F.col(value)), "_whole": in_list.isNotNull() & in_object.isNotNull(),
+    parsed = df.withColumns({"_v": _field(in_object, "v"), "_whole": in_list.isNotNull(),
                              "_j": F.from_json(F.col(value), VALUE_SCHEMA)})
     typed = parsed.withColumns({
         "_t": F.schema_of_variant(v),
