@@ -1,6 +1,6 @@
 """Command line.
 
-    python -m cratedigger JOB --tables DIR [--master M] [--checkpoint-dir DIR] [--out DIR]
+    python -m cratedigger JOB --tables DIR [--master M] [--checkpoint-dir DIR] [--out DIR [--discard-work]]
     python -m cratedigger bootstrap --dump PATH --tables DIR --service DIR [--checkpoint-dir DIR]
     python -m cratedigger ingest --collection-landing DIR --activity-landing DIR --work DIR [--max-files N]
     python -m cratedigger catalog --dump PATH --catalog DIR [--base-releases PATH]
@@ -8,7 +8,7 @@
 
 ``JOB`` runs one job over a folder of Parquet tables and shows (or writes) its result; jobs write
 below the session's ``spark.checkpoint.dir`` (``--checkpoint-dir`` sets it when the session has
-none). ``bootstrap`` sets the service up in a new folder from a dump and the feed tables. ``ingest`` is the long-running consumer: it streams both landing folders into the staging
+none). ``--discard-work`` deletes what the job wrote there once the result is in ``--out``. ``bootstrap`` sets the service up in a new folder from a dump and the feed tables. ``ingest`` is the long-running consumer: it streams both landing folders into the staging
 change log in one-second micro-batches until stopped. ``catalog`` merges a dump (an XML file, or a Parquet
 table of elements) into the lasting catalog. ``cycle`` is the scheduled refresh: it folds
 the complete staged batches into a new version of the user snapshot table and fills suggestions.
@@ -19,7 +19,7 @@ from __future__ import annotations
 import argparse
 
 from cratedigger.jobs import JOBS
-from cratedigger.session import build_session
+from cratedigger.session import build_session, discard_run_dirs
 
 
 def run_job(args) -> None:
@@ -29,6 +29,8 @@ def run_job(args) -> None:
     result = JOBS[args.job](spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
+        if args.discard_work:
+            discard_run_dirs(spark)
     else:
         result.show(50, truncate=80)
 
@@ -145,7 +147,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--master")
     p.add_argument("--checkpoint-dir")
     p.add_argument("--out")
-    return run_job(p.parse_args(argv))
+    p.add_argument("--discard-work", action="store_true", help="keep only the result in --out, not the job's snapshots, staging and rejects")
+    args = p.parse_args(argv)
+    if args.discard_work and not args.out:
+        p.error("--discard-work needs --out")
+    return run_job(args)
 
 
 if __name__ == "__main__":

@@ -57,6 +57,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+_run_dirs: list[str] = []
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the work root."""
-    return f"{work_root(spark)}/cratedigger/{job}-{uuid.uuid4().hex[:12]}"
+    _run_dirs.append(f"{work_root(spark)}/cratedigger/{job}-{uuid.uuid4().hex}")
+    return _run_dirs[-1]
+
+
+def discard_run_dirs(spark: SparkSession) -> int:
+    """Delete the folders that jobs of this process wrote, and return how many there were.
+
+    Results are read from these folders, so write those to keep elsewhere first. Folders of other
+    processes stay, whatever they hold.
+    """
+    deleted = 0
+    while _run_dirs:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_run_dirs.pop())
+        deleted += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return deleted
