@@ -1,6 +1,7 @@
 """Command line.
 
     python -m cratedigger JOB --tables DIR [--master M] [--checkpoint-dir DIR] [--out DIR [--discard-work]]
+    python -m cratedigger query --table NAME=PATH [--table NAME=PATH ...] --sql QUERY [--out DIR]
     python -m cratedigger bootstrap --dump PATH --tables DIR --service DIR [--checkpoint-dir DIR]
     python -m cratedigger ingest --collection-landing DIR --activity-landing DIR --work DIR [--max-files N]
     python -m cratedigger catalog --dump PATH --catalog DIR [--base-releases PATH]
@@ -8,7 +9,8 @@
 
 ``JOB`` runs one job over a folder of Parquet tables and shows (or writes) its result; jobs write
 below the session's ``spark.checkpoint.dir`` (``--checkpoint-dir`` sets it when the session has
-none). ``--discard-work`` deletes what the job wrote there once the result is in ``--out``. ``bootstrap`` sets the service up in a new folder from a dump and the feed tables. ``ingest`` is the long-running consumer: it streams both landing folders into the staging
+none). ``--discard-work`` deletes what the job wrote there once the result is in ``--out``. ``query`` answers a question in SQL over
+tables of any format and over the newest snapshots of the service. ``bootstrap`` sets the service up in a new folder from a dump and the feed tables. ``ingest`` is the long-running consumer: it streams both landing folders into the staging
 change log in one-second micro-batches until stopped. ``catalog`` merges a dump (an XML file, or a Parquet
 table of elements) into the lasting catalog. ``cycle`` is the scheduled refresh: it folds
 the complete staged batches into a new version of the user snapshot table and fills suggestions.
@@ -35,6 +37,17 @@ def run_job(args) -> None:
         result.show(50, truncate=80)
 
 
+def run_query(args) -> None:
+    from cratedigger.sources.tables import open_table, sql_over_views
+    spark = build_session("cratedigger-query", args.master)
+    tables = dict(table.split("=", 1) for table in args.table)
+    result = sql_over_views(spark, {name: open_table(spark, path) for name, path in tables.items()}, args.sql)
+    if args.out:
+        result.write.mode("errorifexists").parquet(args.out)
+    else:
+        result.show(50, truncate=80)
+
+
 def run_ingest(args) -> None:
     from cratedigger.sources.feeds import ACTIVITY, COLLECTION
     from cratedigger.streaming.ingest import feed_stream, start_ingest
@@ -107,6 +120,13 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--copies-within", help="drop repeated messages within this time, such as '1 hour'; fixed for a work folder")
         p.add_argument("--master")
         return run_ingest(p.parse_args(argv[1:]))
+    if argv and argv[0] == "query":
+        p = argparse.ArgumentParser(prog="cratedigger query")
+        p.add_argument("--table", action="append", required=True, metavar="NAME=PATH")
+        p.add_argument("--sql", required=True)
+        p.add_argument("--out")
+        p.add_argument("--master")
+        return run_query(p.parse_args(argv[1:]))
     if argv and argv[0] == "bootstrap":
         p = argparse.ArgumentParser(prog="cratedigger bootstrap")
         p.add_argument("--dump", required=True)

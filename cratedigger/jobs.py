@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cratedigger.plans import (
-    activity, catalog, change_cycle, cycle, erasure, explain_scores, feeds, friend_changes, history, ingest, recommend, reports, service, similar, strategies,
+    activity, catalog, change_cycle, cycle, erasure, explain_scores, feeds, friend_changes, history, ingest, recommend, reports, service, silent_users, similar, strategies,
     suggestion_history, unique_releases, users,
 )
 
@@ -87,6 +87,7 @@ JOBS = {
     "active_users_by_span": activity.active_users_by_span,
     "suggestions_over_cycles": suggestion_history.suggestions_over_cycles,
     "explain_user_scores": explain_scores.explain_user_scores,
+    "silent_users": silent_users.silent_users,
 }
 
 RESULT_SQL = {
@@ -147,4 +148,5 @@ RESULT_SQL = {
     "collection_history": history.COLLECTION_HISTORY_SQL,
     "erase_users": erasure.ERASE_USERS_SQL,
     "explain_user_scores": explain_scores.EXPLAIN_USER_SCORES_SQL,
+    "silent_users": silent_users.SILENT_USERS_SQL,
 }

@@ -24,6 +24,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+# Formats told by how a path ends, with the options that a table without a declared schema needs.
+FORMATS = {"csv": {"header": "true", "inferSchema": "true"}, "json": {}, "orc": {}, "parquet": {}}
+
+
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a snapshot table, or else a file or folder in the format that its name
+    ends in, such as ``users.csv``; Parquet if it names none."""
+    if latest_version(spark, path):
+        return read_latest(spark, path)
+    ending = path.rstrip("/").rpartition(".")[2].lower()
+    kind = ending if ending in FORMATS else "parquet"
+    return spark.read.format(kind).options(**FORMATS[kind]).load(path)
+
+
 def load_new_table(df: DataFrame, path: str) -> str:
     """First load of a keyed table; fails if the table already exists."""
     df.write.mode("errorifexists").parquet(path)

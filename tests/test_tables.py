@@ -40,3 +40,15 @@ def test_csv_round_trip(spark, tmp_path):
     df.write.options(**CSV_OPTIONS).csv(path)
     back = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(path)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_questions_over_snapshots_and_other_formats(spark, tmp_path):
+    from cratedigger.__main__ import main
+    from cratedigger.sources.tables import write_snapshot
+    users, gifts, out = str(tmp_path / "users"), str(tmp_path / "gifts.csv"), str(tmp_path / "out")
+    for score in (1, 2):
+        write_snapshot(spark.createDataFrame([("a", score), ("b", 5)], "user_id STRING, score INT"), users)
+    spark.createDataFrame([("a", 10)], "user_id STRING, gift INT").write.option("header", "true").csv(gifts)
+    main(["query", "--table", f"users={users}", "--table", f"gifts={gifts}", "--out", out,
+          "--sql", "SELECT user_id, score + gift AS total FROM users JOIN gifts USING (user_id)"])
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("a", 12)]
