@@ -20,8 +20,12 @@ from cratedigger.llm.keys import reshuffled, stored
 from cratedigger.sources.tables import read_table
 
 CELL_ROWS = 2048
-# Queries are compared with cells in blocks of at most this many numbers.
+# Tasks compare vectors in blocks of at most this many numbers.
 BLOCK_NUMBERS = 1 << 21
+# Queries and cells meet in groups of at most about this many numbers on either side.
+GROUP_NUMBERS = 1 << 22
+# Groups of cells at least, so that small inputs use several tasks too.
+PARTS = 32
 RESULT = "query_id long, rank int, vec_id long, score long"
 CELL = "cell string, pivot int, near double, far double, longest double, ids binary, rows binary"
 
@@ -40,24 +44,45 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None] - 2 * a @ b.T, 0))
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` highest scores, ties to the smaller id."""
-    if len(scores) > 4 * k:
-        least = np.partition(scores, -k)[-k]
-        some = np.flatnonzero(scores >= least)
-        return some[np.lexsort((ids[some], -scores[some]))][:k]
-    return np.lexsort((ids, -scores))[:k]
-
-
-def _reachable(queries: np.ndarray, floor: np.ndarray, pivots: np.ndarray, cells: pd.DataFrame) -> np.ndarray:
-    """Which cells (columns) may hold a vector scoring at least ``floor`` for each query (rows).
+def _reachable(queries: np.ndarray, floor: np.ndarray, pivot: np.ndarray, cell: pd.Series) -> np.ndarray:
+    """Positions of the queries for which ``cell``, a ring around ``pivot``, may hold a vector scoring at least ``floor``.
 
     2 q.x = |q|^2 + |x|^2 - d(q, x)^2, and d(q, x) is at least the gap between d(q, pivot) and the ring.
     """
-    to_pivot = _distances(queries, pivots)[:, cells["pivot"].to_numpy()]
-    gap = np.maximum(0, np.maximum(cells["near"].to_numpy() - to_pivot, to_pivot - cells["far"].to_numpy()) - 1e-6 * (1 + to_pivot))
-    bound = ((queries * queries).sum(1)[:, None] + cells["longest"].to_numpy() ** 2 - gap ** 2) / 2
-    return bound * (1 + 1e-9) + 1e-3 >= floor[:, None]
+    to_pivot = _distances(queries, pivot[None])[:, 0]
+    gap = np.maximum(0, np.maximum(cell["near"] - to_pivot, to_pivot - cell["far"]) - 1e-6 * (1 + to_pivot))
+    bound = ((queries * queries).sum(1) + cell["longest"] ** 2 - gap ** 2) / 2
+    return np.flatnonzero(bound * (1 + 1e-9) + 1e-3 >= floor)
+
+
+def _compact(values: np.ndarray) -> np.ndarray:
+    """The whole numbers ``values`` in single precision if inner products of such rows stay exact there."""
+    return values.astype(np.float32) if (values * values).sum(1).max(initial=0) < 1 << 24 else values
+
+
+class _Found:
+    """The ``k`` best hits of every query so far, ties to the smaller id, and the score that a further one needs."""
+
+    def __init__(self, floor: np.ndarray, k: int):
+        self.floor, self.k, self.hits, self.waiting = floor.copy(), k, [], 0
+
+    def add(self, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
+        self.hits.append((query, ids, score.astype(np.int64)))
+        self.waiting += len(query)
+        if self.waiting > BLOCK_NUMBERS // 4:
+            self.best()
+
+    def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if not self.hits:
+            return tuple(np.zeros((3, 0), np.int64))
+        query, ids, score = map(np.concatenate, zip(*self.hits))
+        order = np.lexsort((ids, -score, query))
+        query, ids, score = query[order], ids[order], score[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        last = place == self.k - 1
+        self.floor[query[last]] = np.maximum(self.floor[query[last]], score[last])
+        self.hits, self.waiting = [(query[place < self.k], ids[place < self.k], score[place < self.k])], 0
+        return self.hits[0]
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "embedding", vec_id: str = "vec_id",
@@ -90,7 +115,8 @@ def _top_k(rows: DataFrame, width: int, k: int, cell_rows: int) -> DataFrame:
     pivots = _matrix(sample)
 
     def to_pivot(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        step = max(1, BLOCK_NUMBERS // len(pivots))
+        for batch in (whole.iloc[at:at + step] for whole in batches for at in range(0, len(whole), step)):
             if len(batch):
                 d = _distances(_matrix(batch["v"]), pivots)
                 yield batch.assign(pivot=d.argmin(1).astype(np.int32), distance=d.min(1))
@@ -102,7 +128,7 @@ def _top_k(rows: DataFrame, width: int, k: int, cell_rows: int) -> DataFrame:
             v, ids = _matrix(part["v"]), part["id"].to_numpy(np.int64)
             return {"cell": f"{part['pivot'].iloc[0]}/{ids[0]}/{part['distance'].iloc[0]}", "pivot": part["pivot"].iloc[0],
                     "near": part["distance"].min(), "far": part["distance"].max(),
-                    "longest": np.sqrt((v * v).sum(1).max()), "ids": ids.tobytes(), "rows": v.tobytes()}
+                    "longest": np.sqrt((v * v).sum(1).max()), "ids": ids.tobytes(), "rows": _compact(v).tobytes()}
 
         for batch in batches:
             rest = batch if held is None else pd.concat([held, batch], ignore_index=True)
@@ -120,51 +146,58 @@ def _top_k(rows: DataFrame, width: int, k: int, cell_rows: int) -> DataFrame:
     cells = stored(placed.repartition("pivot").sortWithinPartitions("pivot", "distance", "id").mapInPandas(cut, CELL), "rings")
     rings = cells.select("cell", "pivot", "near", "far", "longest").toPandas()
 
-    searched = "query long, id long, score long"
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for ids, matrix, asked, query in zip(batch["ids"], batch["rows"], batch["asked"], batch["query"]):
-                ids, v = np.frombuffer(ids, np.int64), np.frombuffer(matrix, np.float64).reshape(-1, width)
-                scores = np.stack(asked).astype(np.float64) @ v.T
-                for q, row in zip(query, scores):
-                    best = _best(row, ids, k + 1)
-                    found.append((np.full(len(best), q), ids[best], row[best].astype(np.int64)))
-            if found:
-                yield pd.DataFrame(dict(zip(("query", "id", "score"), map(np.concatenate, zip(*found)))))
-
-    def send(bounded: bool):
-        """Deal queries to the ring they lie in, or to every ring that may still hold a better vector."""
-        def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            names = rings["cell"].to_numpy()
-            step = max(1, BLOCK_NUMBERS // max(1, len(names)))
-            for batch in (whole.iloc[at:at + step] for whole in batches for at in range(0, len(whole), step)):
-                v = _matrix(batch["v"])
-                if bounded:
-                    q, c = np.nonzero(_reachable(v, batch["floor"].to_numpy(), pivots, rings))
-                else:
-                    d = _distances(v, pivots)[:, rings["pivot"].to_numpy()]
-                    c = np.maximum(0, np.maximum(rings["near"].to_numpy() - d, d - rings["far"].to_numpy())) + d * 1e-3
-                    q, c = np.arange(len(v)), c.argmin(1)
-                yield pd.DataFrame({"to": names[c], "query": batch["query"].to_numpy()[q], "v": batch["v"].to_numpy()[q]})
-        return deal
-
-    def in_cells(queries: DataFrame, bounded: bool) -> DataFrame:
-        dealt = queries.mapInPandas(send(bounded), "to string, query long, v array<long>")
-        blocks = (dealt.withColumn("block", F.pmod("query", F.lit(64)))
-                  .groupBy("to", "block").agg(F.collect_list(F.struct("query", "v")).alias("q")))
-        return (blocks.join(cells, F.col("to") == F.col("cell"))
-                .select("ids", "rows", F.col("q.v").alias("asked"), F.col("q.query").alias("query"))
-                .mapInPandas(search, searched))
+    def nearest_ring(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Deal queries to the ring they lie in."""
+        names, step = rings["cell"].to_numpy(), max(1, BLOCK_NUMBERS // max(1, len(rings)))
+        for batch in (whole.iloc[at:at + step] for whole in batches for at in range(0, len(whole), step)):
+            d = _distances(_matrix(batch["v"]), pivots)[:, rings["pivot"].to_numpy()]
+            c = np.maximum(0, np.maximum(rings["near"].to_numpy() - d, d - rings["far"].to_numpy())) + d * 1e-3
+            yield batch[["query", "v"]].assign(cell=names[c.argmin(1)])
+
+    def search(queries: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
+        """The best hits of a group of queries in a group of cells; cells out of reach are skipped."""
+        if queries.empty or some.empty:
+            return pd.DataFrame({"query": [], "id": [], "score": []}, dtype=np.int64)
+        wide, found = _matrix(queries["v"]), _Found(queries["floor"].to_numpy(), k + 1)
+        q = _compact(wide)
+        for _, cell in some.iterrows():
+            ids = np.frombuffer(cell["ids"], np.int64)
+            v = np.frombuffer(cell["rows"], np.float32 if len(cell["rows"]) == 4 * width * len(ids) else np.float64).reshape(-1, width)
+            asking, step = _reachable(wide, found.floor, pivots[cell["pivot"]], cell), max(1, BLOCK_NUMBERS // len(ids))
+            for at in (asking[s:s + step] for s in range(0, len(asking), step)):
+                scores = q[at] @ v.T
+                row, column = np.nonzero(scores >= found.floor[at][:, None])
+                found.add(at[row], ids[column], scores[row, column])
+        at, ids, score = found.best()
+        return pd.DataFrame({"query": queries["query"].to_numpy()[at], "id": ids, "score": score})
+
+    def meet(queries: DataFrame, some: DataFrame, *keys: str) -> DataFrame:
+        return (queries.select(*keys, "query", "v", "floor").groupBy(*keys)
+                .cogroup(some.select(*keys, "pivot", "near", "far", "longest", "ids", "rows").groupBy(*keys))
+                .applyInPandas(search, "query long, id long, score long"))
+
+    def part(column: str, parts: Column) -> Column:
+        return F.pmod(F.xxhash64(column), parts).cast("int")
+
+    def every(parts: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), (parts - 1).cast("int")))
 
     asking = rows.where("asks")
     distinct = stored(asking.groupBy("v").agg(F.min("id").alias("query")), "queries")
-    own = in_cells(distinct, bounded=False).groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("least"))
+    at_home = stored(distinct.mapInPandas(nearest_ring, "query long, v array<long>, cell string"), "at_home")
+    group = max(1, GROUP_NUMBERS // width)
+    crowds = at_home.groupBy("cell").agg(F.ceil(F.count("*") / group).alias("parts"))
+    own = (meet(at_home.join(crowds, "cell").select("*", part("query", F.col("parts")).alias("part"), F.lit(float("-inf")).alias("floor")),
+                cells.join(crowds, "cell").select("*", every(F.col("parts")).alias("part")), "cell", "part")
+           .groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("least")))
     floor = F.when(F.col("n") > k, F.col("least").cast("double")).otherwise(float("-inf"))
     bounded = distinct.join(own, "query").select("query", "v", floor.alias("floor"))
+    # Every group of queries meets every group of cells once. Their sizes are bounded, their number grows.
+    sides = [F.lit(int(np.ceil(max(1, n) / group))) for n in (distinct.count(), max(rows.count(), group * min(len(rings), PARTS)))]
+    hits = meet(bounded.select("*", part("query", sides[0]).alias("some"), every(sides[1]).alias("among")),
+                cells.select("*", every(sides[0]).alias("some"), part("cell", sides[1]).alias("among")), "some", "among")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    best = (in_cells(bounded, bounded=True).withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
+    best = (hits.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
             .groupBy("query").agg(F.sort_array(F.collect_list(F.struct("n", "id", "score"))).alias("found")))
     # Equal queries share a search; each leaves itself out and keeps the k best others.
     answers = (distinct.join(best, "query").select(reshuffled(F.xxhash64("v")).alias("key"), F.col("v").alias("same"), "found"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cratedigger.llm import vector_search
 from cratedigger.llm.chat_format import conversation_digests, format_conversations, parse_turns, unescape
 from cratedigger.llm.language import codewords, fit_language_model, held_out, identify_languages
 from cratedigger.llm.packing import default_vocabulary, load_encoder, pack_documents
@@ -118,3 +119,14 @@ def test_top_k_against_all_pairs(spark, n, cell_rows):
     q = {i: np.floor(np.array(v, np.float32).astype(float) * 256).astype(int) for i, v in rows + shorter}
     expected = {a: sorted(((b, int(q[a] @ q[b])) for b in q if b != a and len(q[a]) == len(q[b])), key=lambda x: (-x[1], x[0]))[:5] for a in q if a % 5 == 0}
     assert got == expected
+
+
+def test_top_k_in_many_small_groups(spark, monkeypatch):
+    """No task gets more than a group of queries and a group of cells, whatever the number of vectors."""
+    monkeypatch.setattr(vector_search, "GROUP_NUMBERS", 160)
+    v = np.random.default_rng(1).integers(-9, 9, size=(240, 8))
+    frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<int>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_k(frame, F.col("vec_id") % 5 == 0, scale=1, cell_rows=8).collect()}
+    scores = v @ v.T
+    expected = {a: sorted((-int(scores[a, b]), b) for b in range(240) if b != a)[:5] for a in range(0, 240, 5)}
+    assert got == {(a, n + 1): (b, -score) for a, best in expected.items() for n, (score, b) in enumerate(best)}
