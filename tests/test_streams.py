@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cratedigger.plans.ingest import land
+from cratedigger.plans.ingest import ingest_tables, land
 from cratedigger.sources.feeds import decode_feed, latest_per_user, read_feeds
 from cratedigger.streaming.ingest import broker_order, feed_stream, ingest_feeds, read_staging, start_ingest
 from tests.conftest import tables
@@ -48,3 +48,12 @@ def test_broker_records_are_ordered_by_time_feed_partition_and_offset(spark):
     keys = [r.c for r in seqs]
     assert None not in keys and keys == sorted(set(keys))
     assert seqs[4].c < seqs[1].a < seqs[5].c
+
+
+def test_a_larger_feed_takes_few_batches(spark, tmp_path):
+    """Made-up messages of one user: 60,000 of them fit into one micro-batch."""
+    rows = spark.range(60_000).selectExpr("id AS seq", "timestamp'2024-01-01' AS sent_at", "'u' AS msg_key", """'{"0": "u", "1": [1]}' AS value""")
+    rows.write.parquet(f"{tmp_path}/activity_msgs.parquet")
+    staged = ingest_tables(spark, str(tmp_path), ["activity"], "few_batches")
+    assert [tuple(r) for r in staged.select("user_id", "seq").collect()] == [("u", 59_999)]
+    assert len({path.rsplit("/", 2)[1] for path in staged.inputFiles()}) == 1
