@@ -81,3 +81,19 @@ def test_toggle_matches_sequential_replay(spark):
                                   "user_id STRING, collection ARRAY<BIGINT>, last_seq BIGINT")
     got = {r.user_id: r.collection for r in toggle_updates(state, msgs).collect()}
     assert got == expected
+
+
+def test_plain_messages_are_read_like_any_other(spark):
+    """Made-up lists, once as producers write them and once with a further field, which takes the longer way."""
+    lists = ["", "1", "1,2", "-4, 0", "1,,2", "1 2", "01", "-", "1,", "9223372036854775807", "9223372036854775808", "- 1", " "]
+    rows = [(i, "activity", f'{{"0": "u", "1": [{ids}]{more}}}') for i, ids in enumerate(lists) for more in ("", ', "2": 1')]
+    found = {}
+    for r in decode_feed(spark.createDataFrame(rows, "seq BIGINT, feed STRING, value STRING")).collect():
+        found.setdefault(r.seq, []).append((r.is_valid, r.reason, r.user_id, r.collection))
+    assert all(plain == longer for plain, longer in found.values())
+    assert [seq for seq, (plain, _) in found.items() if plain[0]] == [0, 1, 2, 3, 9, 12]
+
+
+def test_a_filter_on_validity_does_not_parse_again(spark, capsys):
+    decode_feed(_feed(spark)).where("is_valid").explain("extended")
+    assert capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].count("from_json") == 1
