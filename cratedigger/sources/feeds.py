@@ -36,3 +36,25 @@ def latest_per_user(valid: DataFrame, *carry: str) -> DataFrame:
     """
     best = valid.groupBy("user_id").agg(F.max_by(F.struct("collection", "seq", *carry), "seq").alias("m"))
     return best.select("user_id", "m.collection", "m.seq", *[f"m.{c}" for c in carry])
+
+
+def sorted_out(msgs: DataFrame, *by: str) -> DataFrame:
+    """What is left of feed rows, from one parse: the latest valid message of each user and every invalid one.
+
+    Split it with ``latest_of`` and ``rejects_of``. It is much smaller than the parsed rows, so that it can be
+    kept for both. Columns in ``by``, such as a batch number, are sorted out separately.
+    """
+    bad = F.when(~F.col("is_valid"), F.struct("seq", "feed", "value", "reason")).alias("bad")
+    best = F.max_by(F.struct("collection", "seq", "feed"), "seq").alias("m")
+    return decode_feed(msgs).groupBy(*by, "user_id", bad).agg(best, F.count(F.lit(1)).cast("int").alias("copies"))
+
+
+def latest_of(sorted_rows: DataFrame, *by: str) -> DataFrame:
+    """``by..., user_id, collection, seq, feed`` of what ``sorted_out`` returned."""
+    return sorted_rows.where("bad is null").select(*by, "user_id", "m.*")
+
+
+def rejects_of(sorted_rows: DataFrame, *by: str) -> DataFrame:
+    """``seq, feed, value, reason, by...`` of what ``sorted_out`` returned, a row for each invalid message."""
+    each = sorted_rows.where("bad is not null").withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return each.select("bad.*", *by)

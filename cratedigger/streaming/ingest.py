@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedigger.functions.messages import FEED_SCHEMA
-from cratedigger.sources.feeds import FEED_TABLES, decode_feed, latest_per_user
+from cratedigger.sources.feeds import FEED_TABLES, latest_of, latest_per_user, rejects_of, sorted_out
 
 # Micro-batch interval of a continuously running consumer.
 BATCH_INTERVAL = "1 second"
@@ -75,15 +75,13 @@ def _append_batch_log(spark: SparkSession, folder: str, batch_id: int) -> None:
 def staging_writer(staging_dir: str, rejects_dir: str):
     """``foreachBatch`` function writing one micro-batch of feed rows to staging and rejects."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_feed(batch).persist()
+        rows = sorted_out(batch).persist()
         try:
-            (decoded.where(~F.col("is_valid")).select("seq", "feed", "value", "reason")
-             .write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}"))
-            latest = latest_per_user(decoded.where("is_valid"), "feed")
-            latest.write.mode("overwrite").parquet(f"{staging_dir}/batch_id={batch_id}")
+            rejects_of(rows).write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
+            latest_of(rows).write.mode("overwrite").parquet(f"{staging_dir}/batch_id={batch_id}")
             _append_batch_log(batch.sparkSession, staging_dir, batch_id)
         finally:
-            decoded.unpersist()
+            rows.unpersist()
     return write
 
 
@@ -92,17 +90,14 @@ def stage_batches(feed_rows: DataFrame, staging_dir: str, rejects_dir: str) -> N
 
     Leaves what ``staging_writer`` leaves when it is called for each batch.
     """
-    decoded = decode_feed(feed_rows).persist()
+    rows = sorted_out(feed_rows, "batch_id").persist()
     try:
-        (decoded.where(~F.col("is_valid")).select("seq", "feed", "value", "reason", "batch_id")
-         .write.partitionBy("batch_id").parquet(rejects_dir))
-        best = F.max_by(F.struct("collection", "seq", "feed"), "seq").alias("m")
-        latest = decoded.where("is_valid").groupBy("batch_id", "user_id").agg(best).select("batch_id", "user_id", "m.*")
-        latest.repartition("batch_id").write.partitionBy("batch_id").parquet(staging_dir)
-        (decoded.select(F.col("batch_id").cast("long")).distinct().withColumn("committed_at", F.current_timestamp())
+        rejects_of(rows, "batch_id").write.partitionBy("batch_id").parquet(rejects_dir)
+        latest_of(rows, "batch_id").repartition("batch_id").write.partitionBy("batch_id").parquet(staging_dir)
+        (feed_rows.select(F.col("batch_id").cast("long")).distinct().withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(f"{staging_dir}/_batches"))
     finally:
-        decoded.unpersist()
+        rows.unpersist()
 
 
 def without_copies(stream: DataFrame, delay: str) -> DataFrame:
